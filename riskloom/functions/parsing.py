@@ -6,28 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Decimal or exponent notation, optional sign, surrounding white space allowed.
-_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
-# Infinity spelled out, which the history export may carry.
-_INFINITY_PATTERN = r"^\s*[+-]?(?i:inf|infinity)\s*$"
+# Decimal or exponent notation or a spelled-out infinity, optional sign,
+# surrounding white space allowed.
+_NUMBER_PATTERN = (
+    r"^\s*[+-]?(?:(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))\s*$"
+)
 
 # Wall-clock text: a date, an optional time after a space or T with an optional
 # fraction, and an optional trailing offset or Z that is dropped, not applied.
 _WALL_CLOCK_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?))?"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)?)"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 
 
 def parse_double(text: Column) -> Column:
     """Text to double; empty, junk and NaN text become null, infinities stay."""
-    trimmed = F.trim(text)
-    parsed = F.when(
-        text.rlike(_NUMBER_PATTERN) | text.rlike(_INFINITY_PATTERN),
-        trimmed.try_cast(T.DoubleType()),
-    )
-    return F.when(~F.isnan(parsed), parsed)
+    parsed = F.when(text.rlike(_NUMBER_PATTERN), text.try_cast(T.DoubleType()))
+    return F.nanvl(parsed, F.lit(None).cast(T.DoubleType()))
 
 
 def parse_number(text: Column, data_type: T.DataType) -> Column:
@@ -42,10 +38,8 @@ def parse_number(text: Column, data_type: T.DataType) -> Column:
 
 def parse_wall_clock(text: Column) -> Column:
     """Read text as a zone-less wall-clock timestamp; any offset is dropped."""
-    date_part = F.regexp_extract(text, _WALL_CLOCK_PATTERN, 1)
-    time_part = F.regexp_extract(text, _WALL_CLOCK_PATTERN, 2)
-    joined = F.concat_ws(" ", date_part, F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part))
-    return F.when(text.rlike(_WALL_CLOCK_PATTERN), joined.try_cast(T.TimestampNTZType()))
+    local = F.regexp_replace(text, _WALL_CLOCK_PATTERN, "$1")
+    return F.when(text.rlike(_WALL_CLOCK_PATTERN), local.try_cast(T.TimestampNTZType()))
 
 
 def nan_to_null(value: Column) -> Column:
