@@ -27,7 +27,10 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, probs: l
     clean = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    slack = 2.0 / accuracy
+    # The sketch's rank error is at most n / accuracy; a few ranks more absorb
+    # differences in how a rank maps to a position in small groups.
+    smallest = clean.groupBy(*group_cols).count().agg(F.min("count")).first()[0] or 1
+    slack = 2.0 / accuracy + 3.0 / smallest
     bounds = []
     for p in probs:
         lo, hi = max(0.0, p - slack), min(1.0, p + slack)
