@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import bad_features, with_features
-from riskloom.operators import profiling
+from riskloom.operators import profiling, sampling
 from riskloom.plans.ingest import SILVER_SQL, silver
 from riskloom.schema import DEFAULT_CUTOFF, FEATURES
 
@@ -56,6 +56,15 @@ def feature_drift_approx(spark: SparkSession, root: str) -> DataFrame:
     return profiling.feature_drift(silver_features(spark, root), exact=False)
 
 
+def seeded_sample(spark: SparkSession, root: str, n: int = 100_000, seed: int = 42,
+                  split: str | None = None) -> DataFrame:
+    """An exact-size repeatable sample of Silver event IDs, optionally from one split."""
+    rows = chronological_split(spark, root)
+    if split is not None:
+        rows = rows.where(F.col("split") == split)
+    return sampling.seeded_sample(rows.select("event_id"), "event_id", n, seed)
+
+
 # ---- reference SQL (DuckDB) ----
 
 _WALL = r"'^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?))?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$'"

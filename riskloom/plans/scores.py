@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import is_finite, parse_wall_clock
 from riskloom.functions.scoring import predicted_class, risk_band
-from riskloom.operators import evaluation, keys
+from riskloom.operators import evaluation, keys, requests
 from riskloom.plans.ingest import SILVER_SQL, silver
 from riskloom.schema import (
     ANALYSIS_THRESHOLDS,
@@ -134,6 +134,11 @@ def top_risk_transactions(spark: SparkSession, root: str, k: int = 10) -> DataFr
     )
 
 
+def request_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Check every scoring request against the request contract, listing all failing fields."""
+    return requests.request_validation(read_table(spark, root, "scoring_requests"))
+
+
 # ---- contract checks of stored runs ----
 
 def stored_score_validation(spark: SparkSession, root: str) -> DataFrame:
