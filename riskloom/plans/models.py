@@ -179,3 +179,71 @@ def score_job(spark: SparkSession, root: str, runs_path: str, run_id: str, gold_
         F.struct(F.lit("risk_band").alias("dimension"), F.col("risk_band").alias("value")),
         F.struct(F.lit("predicted_fraud").alias("dimension"), F.col("predicted_fraud").cast("string").alias("value")),
     ))).groupBy("dimension", "value").count()
+
+
+# ---- explanations ----
+
+def explained_rows(spark: SparkSession, root: str, n: int = 5_000, seed: int = 42,
+                   all_rows: bool = False) -> DataFrame:
+    """Tree Shapley contributions of the fitted classifier for a seeded sample of
+    evaluation transactions (or all of them)."""
+    from riskloom.operators import sampling, treeshap
+
+    run = fitted(spark, root)
+    evaluation_rows = model_sets(spark, root).where(F.col("split") == "evaluation")
+    if not all_rows:
+        picked = sampling.seeded_sample(evaluation_rows.select("event_id"), "event_id", n, seed)
+        evaluation_rows = evaluation_rows.join(picked, "event_id", "left_semi")
+    scored = classifier.fraud_probability(run["model"], evaluation_rows.select("event_id", *FEATURES))
+    if "explainer" not in run:
+        run["explainer"] = treeshap.explainer(treeshap.trees_from_model(run["model"].stages[-1]))
+    return treeshap.explain(spark, run["explainer"], scored, FEATURES)
+
+
+def shap_values(spark: SparkSession, root: str) -> DataFrame:
+    return explained_rows(spark, root).select("event_id", "fraud_probability", "base_value", "shap", "sum_abs_shap")
+
+
+def global_importance(explained: DataFrame) -> DataFrame:
+    """Mean absolute contribution per feature, descending, ties in feature order."""
+    long = explained.select(F.posexplode("shap").alias("pos", "value"))
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    return long.groupBy("pos").agg(F.avg(F.abs("value")).alias("mean_absolute_shap")).select(
+        F.element_at(names, F.col("pos") + 1).alias("feature"), "mean_absolute_shap", "pos",
+    ).orderBy(F.desc("mean_absolute_shap"), "pos").drop("pos")
+
+
+def shap_global_importance(spark: SparkSession, root: str) -> DataFrame:
+    return global_importance(explained_rows(spark, root))
+
+
+def rank_importance(importance: DataFrame) -> DataFrame:
+    """Rank 1 + number of strictly larger values; eleven rows, so one small window."""
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.desc("mean_absolute_shap"))
+    return importance.select("feature", "mean_absolute_shap", F.rank().over(w).cast("int").alias("rank")).orderBy(
+        "rank", "feature")
+
+
+def importance_rank(spark: SparkSession, root: str) -> DataFrame:
+    return rank_importance(shap_global_importance(spark, root))
+
+
+def local_explanation(explained: DataFrame, k: int = 10) -> DataFrame:
+    """The top-``k`` contributions of the highest-probability explained row."""
+    top = explained.orderBy(F.desc("fraud_probability"), F.asc("event_id")).limit(1)
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    values = F.array(*[F.col(f).cast("double") for f in FEATURES])
+    items = top.select("event_id", F.inline(F.arrays_zip(
+        names.alias("feature"), values.alias("feature_value"), F.col("shap").alias("contribution"),
+        F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)).alias("pos"))))
+    from pyspark.sql import Window
+
+    w = Window.orderBy(F.desc(F.abs("contribution")), "pos")
+    return items.orderBy(F.desc(F.abs("contribution")), "pos").limit(k).select(
+        "event_id", F.row_number().over(w).cast("int").alias("rank"), "feature", "feature_value", "contribution")
+
+
+def shap_local_explanation(spark: SparkSession, root: str) -> DataFrame:
+    return local_explanation(explained_rows(spark, root))
