@@ -174,11 +174,12 @@ def deduplicate(classified: DataFrame, stored_ids: DataFrame | None = None) -> D
     order = F.struct("arrival_rank", "arrival_id", "copy_key")
     candidates = classified.where(F.col("rule_reason").isNull()).select("event_id", order.alias("first_key"))
     if stored_ids is not None:
+        stored_arrival = F.col("arrival_id") if "arrival_id" in stored_ids.columns else F.lit(None)
         stored = stored_ids.select(
             "event_id",
             F.struct(
                 F.lit(RANK_STORED).alias("arrival_rank"),
-                F.lit(0).cast(T.LongType()).alias("arrival_id"),
+                stored_arrival.cast(T.LongType()).alias("arrival_id"),
                 F.lit(0).cast(T.LongType()).alias("copy_key"),
             ).alias("first_key"),
         ).where(F.col("event_id").isNotNull() & (F.col("event_id") != ""))
@@ -203,7 +204,10 @@ def deduplicate(classified: DataFrame, stored_ids: DataFrame | None = None) -> D
         F.col("rule_reason"),
         F.when(~F.coalesce(is_first, F.lit(False)), F.lit("duplicate_event_id")),
     )
-    return marked.withColumn("quarantine_reason", reason).drop("_join_key", "first_key", "rule_reason")
+    return marked.withColumns({
+        "quarantine_reason": reason,
+        "accepted_arrival_id": F.when(~F.coalesce(is_first, F.lit(False)), F.col("first_key.arrival_id")),
+    }).drop("_join_key", "first_key", "rule_reason")
 
 
 @dataclass
