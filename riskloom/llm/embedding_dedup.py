@@ -38,6 +38,17 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_out(unit: np.ndarray, apart: float = 0.8) -> np.ndarray:
+    """Only vectors whose cosine with those kept before stays below ``apart``.
+
+    Pivots within one crowd of near copies would order its members at random."""
+    kept = np.ones(len(unit), dtype=bool)
+    for i in range(len(unit)):
+        if kept[i]:
+            kept[i + 1:] &= unit[i + 1:] @ unit[i] < apart
+    return unit[kept]
+
+
 def posting_rows(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int) -> DataFrame:
     """Each vector once per pivot among its ``nearest``: ``dims, pivot, id, label, copies, order, unit``.
 
@@ -73,6 +84,7 @@ def linked_pairs(order: np.ndarray, unit: np.ndarray, left: slice, right: slice,
         other = np.arange(right.start, right.stop)
         common = np.zeros((len(own), len(other)), dtype=np.int16)
         smallest = np.full(common.shape, np.iinfo(np.int32).max, dtype=np.int32)
+        shared = min(shared, order.shape[1])
         for place in range(order.shape[1]):
             seen = (order[own, place][:, None, None] == order[other][None, :, :]).any(axis=2)
             common += seen
@@ -102,12 +114,9 @@ def near_duplicates(df: DataFrame, id_col: str, vector_col: str, label_col: str,
     pivots = {}
     for dims, count in lengths.items():
         wanted = min(max_pivots, ceil(4 * sqrt(count)))
-        drawn = distinct.where((F.size("vector") == dims) & (hash_share("id", seed) <= 1.2 * wanted / count + 1e-5))
-        pivots[dims] = unit_rows(drawn.orderBy(hash_share("id", seed), "id").limit(wanted).select("vector").toArrow()
-                                 .column("vector").combine_chunks()) if count > 200 else None
-        if pivots[dims] is None or not len(pivots[dims]):
-            pivots[dims] = unit_rows(distinct.where(F.size("vector") == dims).orderBy("id").limit(wanted)
-                                     .select("vector").toArrow().column("vector").combine_chunks())
+        drawn = distinct.where((F.size("vector") == dims) & (hash_share("id", seed) <= 2 * wanted / count + 20 / count))
+        drawn = drawn.union(distinct.where(F.size("vector") == dims).limit(1)).select("vector").limit(3 * wanted + 50)
+        pivots[dims] = spread_out(unit_rows(drawn.toArrow().column("vector").combine_chunks()))[:wanted]
     postings = cut_lineage(posting_rows(distinct, pivots, nearest))
     keys = ["dims", "label", "pivot"]
     blocks = postings.groupBy(*keys).agg(F.ceil(F.count("*") / list_rows).cast("int").alias("blocks"))
