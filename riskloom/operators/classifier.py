@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.schema import FEATURES
 
-TRAIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -36,9 +36,11 @@ class BoostingParams:
     max_bins: int = 32
 
 
-def stable_order(df: DataFrame, key: str = "event_id", partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+def stable_order(df: DataFrame, key: str = "event_id", rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Fix partition contents and row order by key, so that seeded row
-    sampling inside the fit cannot depend on shuffle arrival order."""
+    sampling inside the fit cannot depend on shuffle arrival order. The number
+    of partitions follows from the number of rows."""
+    partitions = max(8, -(-df.count() // rows_per_partition))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -30,4 +30,4 @@ def wrap(rows: DataFrame, run_time: Column) -> DataFrame:
         F.lit(DEFAULT_SOURCE).alias("source"),
         F.create_map(*entries).alias("payload"),
     )
-    return rows.select("row_index", event_id().alias("event_id"), F.to_json(envelope).alias("body"))
+    return rows.select("row_index", event_id().alias("event_id"), F.to_json(envelope, {"ignoreNullFields": "false"}).alias("body"))

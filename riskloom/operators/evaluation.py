@@ -2,9 +2,8 @@
 
 Ranking metrics need running sums over the distinct scores. A single global
 window would pull every distinct score into one task, so the running sums are
-distributed: scores are cut into ranges by approximate quantiles, each range
-is summed and windowed in its own task, and the few range totals give each
-range its offset.
+distributed: scores are dealt out by range, each range is summed and windowed in
+its own task, and the few range totals give each range its offset.
 """
 
 from __future__ import annotations
@@ -13,10 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.schema import ANALYSIS_THRESHOLDS
-
-# Distinct scores per range task when sizing the ranges.
-SCORES_PER_RANGE = 200_000
-
+from riskloom.sources.sinks import cut_lineage
 
 def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     """One row per distinct score: ``pos`` and ``neg`` counts (map-side combined)."""
@@ -26,23 +22,13 @@ def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def _range_count(counts: DataFrame) -> int:
-    distinct = counts.agg(F.approx_count_distinct("score").alias("d")).first()["d"] or 0
-    return max(1, min(100_000, distinct // SCORES_PER_RANGE + 1))
-
-
 def running_totals(counts: DataFrame, value_cols: list[str], ranges: int | None = None) -> DataFrame:
-    """Add ``below_<c>``: the sum of ``c`` over all strictly smaller scores."""
-    ranges = ranges if ranges is not None else _range_count(counts)
-    if ranges <= 1:
-        bucketed = counts.withColumn("_bucket", F.lit(0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = counts.agg(F.percentile_approx("score", probs, 10 * ranges).alias("_cuts"))
-        # One row holding ``ranges - 1`` cut points: a bounded broadcast.
-        bucketed = counts.crossJoin(F.broadcast(cuts)).withColumn(
-            "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("score")))
-        ).drop("_cuts")
+    """Add ``below_<c>``: the sum of ``c`` over all strictly smaller scores.
+
+    ``ranges`` is the number of score ranges, by default the session's number of
+    shuffle partitions. Ranges are fixed once, as totals and running sums must agree on them."""
+    dealt = counts.repartitionByRange(ranges, "score") if ranges else counts.repartitionByRange("score")
+    bucketed = cut_lineage(dealt.withColumn("_bucket", F.spark_partition_id()))
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     w_all = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -68,7 +54,7 @@ def ranking_metrics(df: DataFrame, score: str = "fraud_probability", label: str
     totals = running.agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * F.col("below_neg") + 0.5 * F.col("pos") * F.col("neg")).alias("_auc_num"),
+        F.sum(F.col("pos").cast("double") * (F.col("below_neg") + 0.5 * F.col("neg"))).alias("_auc_num"),
     )
     # Precision at a score: rows at or above it that are fraud, over all rows at or above it.
     ap_terms = running.crossJoin(F.broadcast(totals.select("P", "N"))).select(
@@ -79,7 +65,7 @@ def ranking_metrics(df: DataFrame, score: str = "fraud_probability", label: str
         ).alias("_ap")
     ).agg(F.sum("_ap").alias("_ap_sum"))
     return totals.crossJoin(ap_terms).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / F.col("P") / F.col("N")).alias("roc_auc"),
         F.when(F.col("P") > 0, F.coalesce(F.col("_ap_sum"), F.lit(0.0))).alias("average_precision"),
         F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"),

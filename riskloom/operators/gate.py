@@ -49,6 +49,9 @@ ENVELOPE_SCHEMA = T.StructType(
     + [T.StructField("payload", PAYLOAD_SCHEMA)]
 )
 
+# A key of a JSON object and the number that follows it.
+BARE_NUMBER = r'([{,]\s*"(?:[^"\\]|\\.)*"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
+
 
 def event_id(
     time_col: Column | str = "trans_date_trans_time",
@@ -91,11 +94,16 @@ def flatten_envelopes(lines: DataFrame, body: str = "body") -> DataFrame:
 
     Returns the input columns plus ``event_id``, ``event_time``,
     ``ingestion_time`` (text), ``source`` and every raw payload column as
-    text. A body that is not a JSON object gives nulls throughout; envelope
-    fields win over payload fields of the same name."""
+    text, numbers as they are written. A body that is not one whole JSON object
+    (cut off, or with text after it) gives nulls throughout; envelope fields
+    win over payload fields of the same name."""
     received = lines.where(~F.coalesce(F.col(body).rlike(r"^\s*$"), F.lit(True)))
-    parsed = F.when(F.col(body).rlike(r"^\s*\{"), F.from_json(F.col(body), ENVELOPE_SCHEMA))
-    with_env = received.withColumn("_env", parsed)
+    # Parsers stop at the end of the first value; within brackets they must read on to the end.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    one_object = F.col(body).rlike(r"^\s*\{") & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    # A parsed number loses its spelling, so bare ones are quoted first.
+    as_text = F.when(F.col(body).rlike(r'":\s*-?[0-9]'), F.regexp_replace(body, BARE_NUMBER, '$1"$2"')).otherwise(F.col(body))
+    with_env = received.withColumn("_env", F.when(one_object, F.from_json(as_text, ENVELOPE_SCHEMA)))
     payload_cols = [
         F.col(f"_env.payload.{name}").alias(name) for name in RAW_COLUMNS if name not in ENVELOPE_FIELDS
     ]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+WHOLE_GROUP = 100_000
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, probs: list[float],
@@ -28,9 +29,10 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, probs: l
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     # The sketch's rank error is at most n / accuracy; a few ranks more absorb
-    # differences in how a rank maps to a position in small groups.
-    smallest = clean.groupBy(*group_cols).count().agg(F.min("count")).first()[0] or 1
-    slack = 2.0 / accuracy + 3.0 / smallest
+    # differences in how a rank maps to a position. In groups up to WHOLE_GROUP
+    # rows those few ranks weigh more, so the band is the whole, small group.
+    slack = 2.0 / accuracy + 3.0 / WHOLE_GROUP
+    small = F.col("n") <= WHOLE_GROUP
     bounds = []
     for p in probs:
         lo, hi = max(0.0, p - slack), min(1.0, p + slack)
@@ -48,8 +50,8 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, probs: l
         rank_cols[f"_lo{i}"] = F.floor(pos)
         rank_cols[f"_hi{i}"] = F.ceil(pos)
         rank_cols[f"_fr{i}"] = pos - F.floor(pos)
-        rank_cols[f"_blo{i}"] = F.when(F.lit(p - slack) <= 0, F.col("_min")).otherwise(F.col("_b")[2 * i])
-        rank_cols[f"_bhi{i}"] = F.when(F.lit(p + slack) >= 1, F.col("_max")).otherwise(F.col("_b")[2 * i + 1])
+        rank_cols[f"_blo{i}"] = F.when(small | (F.lit(p - slack) <= 0), F.col("_min")).otherwise(F.col("_b")[2 * i])
+        rank_cols[f"_bhi{i}"] = F.when(small | (F.lit(p + slack) >= 1), F.col("_max")).otherwise(F.col("_b")[2 * i + 1])
     sketch = sketch.withColumns(rank_cols)
 
     results = sketch.select(*group_cols, "n")
@@ -58,14 +60,14 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, probs: l
                              F.col(f"_lo{i}").alias("_rlo"), F.col(f"_hi{i}").alias("_rhi"),
                              F.col(f"_fr{i}").alias("_frac"))
         picked = _pick_ranks(clean, band, group_cols)
-        results = results.join(picked.withColumnRenamed("_p", f"p_{i}"), group_cols, "left")
+        results = results.join(F.broadcast(picked.withColumnRenamed("_p", f"p_{i}")), group_cols, "left")
     return results
 
 
 def _pick_ranks(clean: DataFrame, band: DataFrame, group_cols: list[str]) -> DataFrame:
     """Values at ranks ``_rlo`` and ``_rhi`` of each group, interpolated by ``_frac``."""
-    # One row per group: a small side, joined by key (adaptive execution may broadcast it).
-    tagged = clean.join(band, group_cols)
+    # The band has one row per group, of which reports have a few.
+    tagged = clean.join(F.broadcast(band), group_cols)
     below = tagged.groupBy(*group_cols).agg(F.count_if(F.col("_v") < F.col("_lo_v")).alias("_below"))
     in_band = (
         tagged.where((F.col("_v") >= F.col("_lo_v")) & (F.col("_v") <= F.col("_hi_v")))
@@ -74,8 +76,8 @@ def _pick_ranks(clean: DataFrame, band: DataFrame, group_cols: list[str]) -> Dat
     )
     w = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = (
-        in_band.join(below, group_cols)
-        .join(band.select(*group_cols, "_rlo", "_rhi", "_frac"), group_cols)
+        in_band.join(F.broadcast(below), group_cols)
+        .join(F.broadcast(band.select(*group_cols, "_rlo", "_rhi", "_frac")), group_cols)
         .withColumn("_end", F.col("_below") + F.sum("_c").over(w))  # exclusive end rank of this value
         .withColumn("_start", F.col("_end") - F.col("_c"))
     )

@@ -23,23 +23,30 @@ from riskloom.sources import sinks
 _FITTED: dict[tuple, dict] = {}
 
 
+def split_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of both splits with their features, unscorable rows included."""
+    return silver_features(spark, root).where(F.col("split").isNotNull())
+
+
 def model_sets(spark: SparkSession, root: str) -> DataFrame:
     """Scorable Silver rows with their split; unscorable rows are left out."""
-    rows = silver_features(spark, root)
-    return rows.where(F.col("split").isNotNull() & all_features_finite())
+    return split_rows(spark, root).where(all_features_finite())
 
 
 def train_run(spark: SparkSession, sets: DataFrame, params: classifier.BoostingParams = classifier.BoostingParams(),
               run_id: str | None = None) -> dict:
-    """Fit on the 'train' rows and evaluate on 'evaluation' rows; returns the
-    model, the one-row manifest and the evaluation predictions."""
+    """Fit on the scorable 'train' rows and evaluate on the scorable 'evaluation' rows.
+
+    The weight of fraud rows comes from all rows of ``sets``. Returns the model and
+    its one-row manifest."""
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     weights = profiling.class_weight(sets).first()
     if not weights["both_classes"]:
         raise ValueError("training needs fraud and non-fraud rows in both splits")
     weight = float(weights["scale_pos_weight"])
+    sets = sets.where(all_features_finite())
     train = classifier.stable_order(sets.where(F.col("split") == "train").select("event_id", "is_fraud", *FEATURES))
-    train = sinks.cut_lineage(train.persist())
+    train = sinks.cut_lineage(train)
     model = classifier.fit(train, weight, params)
     evaluation_rows = sets.where(F.col("split") == "evaluation")
     predictions = classifier.fraud_probability(model, evaluation_rows)
@@ -66,10 +73,16 @@ def train_run(spark: SparkSession, sets: DataFrame, params: classifier.BoostingP
 
 
 def fitted(spark: SparkSession, root: str, params: classifier.BoostingParams = classifier.BoostingParams()) -> dict:
-    """The run fitted on ``root``'s tables in this session (fitted on first use)."""
+    """The run saved for ``root``'s tables in this session, trained and saved on first use.
+
+    It is loaded from its files, so that what is scored with has passed the run checks."""
     key = (spark.sparkContext.applicationId, root, params)
     if key not in _FITTED:
-        _FITTED[key] = train_run(spark, model_sets(spark, root), params)
+        run = train_run(spark, split_rows(spark, root), params)
+        path = f"{sinks.ensure_checkpoint_dir(spark)}/runs/{run['run_id']}"
+        classifier.save_run(run["model"], run["manifest"], path)
+        model, _ = classifier.load_run(spark, path, run["run_id"])
+        _FITTED[key] = run | {"model": model, "path": path}
     return _FITTED[key]
 
 
@@ -81,7 +94,8 @@ def score_frame(model: PipelineModel, rows: DataFrame, run_id: str, model_versio
     ok = all_features_finite()
     side = rows.where(~ok) if divert else None
     if not divert:
-        rows = rows.withColumn("_ok", F.assert_true(ok, "unscorable row: missing or non-finite feature")).drop("_ok")
+        # In a filter the check has to run; a column that is dropped again would not.
+        rows = rows.where(F.assert_true(ok, "unscorable row: missing or non-finite feature").isNull())
     else:
         rows = rows.where(ok)
     scored = classifier.fraud_probability(model, rows)
@@ -144,7 +158,7 @@ def train_job(spark: SparkSession, root: str, runs_path: str,
               params: classifier.BoostingParams = classifier.BoostingParams()) -> str:
     """Fit, then save model, manifest, evaluation predictions and classifier
     metrics under ``runs_path/<run_id>``; returns the run ID."""
-    run = train_run(spark, model_sets(spark, root), params)
+    run = train_run(spark, split_rows(spark, root), params)
     path = f"{runs_path}/{run['run_id']}"
     classifier.save_run(run["model"], run["manifest"], path)
     evaluation_rows = model_sets(spark, root).where(F.col("split") == "evaluation")

@@ -178,7 +178,11 @@ def score_reconcile(spark: SparkSession, root: str, run_a: str = DEFAULT_SCORE_R
             F.col("trans_num").alias("_k"), F.lit(True).alias(f"in_{tag}"),
             F.col("fraud_probability").alias(f"p_{tag}"), F.col("model_threshold").alias(f"t_{tag}"))
 
-    pairs = side(run_a, "a").join(side(run_b, "b"), "_k", "full_outer")
+    a, b = side(run_a, "a"), side(run_b, "b")
+    keyed = F.col("_k").isNotNull()
+    pairs = a.where(keyed).join(b.where(keyed), "_k", "full_outer")
+    for alone in (a, b):  # rows without a key match nothing, so they needn't meet
+        pairs = pairs.unionByName(alone.where(~keyed), allowMissingColumns=True)
     matched = F.col("in_a") & F.col("in_b") & F.col("_k").isNotNull()
     valid = matched & is_finite(F.col("p_a")) & is_finite(F.col("p_b"))
     diff = F.abs(F.col("p_a") - F.col("p_b"))

@@ -79,8 +79,8 @@ def event_log(spark: SparkSession, root: str) -> DataFrame:
 def read_landed_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read Bronze JSONL files (``partition=<id>/`` folders) as lines.
 
-    Arrival order is file path then line position, which the ``seq_no`` column
-    of landed lines carries when present."""
+    Arrival order is ``file_path``, ``block_start``, ``line_no``: the line number counts
+    on within the part of the file that one task reads."""
     lines = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.jsonl")
@@ -88,7 +88,8 @@ def read_landed_jsonl(spark: SparkSession, path: str) -> DataFrame:
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.row_index").alias("line_no"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("line_no"),
         )
     )
     return lines.where(F.trim("line") != "")
