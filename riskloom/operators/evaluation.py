@@ -14,61 +14,59 @@ from pyspark.sql import functions as F
 from riskloom.schema import ANALYSIS_THRESHOLDS
 from riskloom.sources.sinks import cut_lineage
 
-def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    """One row per distinct score: ``pos`` and ``neg`` counts (map-side combined)."""
-    return df.groupBy(F.col(score).alias("score")).agg(
+
+def score_counts(df: DataFrame, score: str, label: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct score of each group: ``pos`` and ``neg`` counts (map-side combined)."""
+    return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     )
 
 
-def running_totals(counts: DataFrame, value_cols: list[str], ranges: int | None = None) -> DataFrame:
-    """Add ``below_<c>``: the sum of ``c`` over all strictly smaller scores.
+def running_totals(counts: DataFrame, value_cols: list[str], ranges: int | None = None,
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``above_<c>``: the sum of ``c`` over all strictly greater scores of the same group.
 
     ``ranges`` is the number of score ranges, by default the session's number of
     shuffle partitions. Ranges are fixed once, as totals and running sums must agree on them."""
-    dealt = counts.repartitionByRange(ranges, "score") if ranges else counts.repartitionByRange("score")
+    dealt = counts.repartitionByRange(ranges, *by, "score") if ranges else counts.repartitionByRange(*by, "score")
     bucketed = cut_lineage(dealt.withColumn("_bucket", F.spark_partition_id()))
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    w_all = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    w_all = Window.partitionBy(*by).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0)).alias(f"_o_{c}") for c in value_cols]
+        *by, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(w_all), F.lit(0)).alias(f"_o_{c}") for c in value_cols]
     )
-    w_in = Window.partitionBy("_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*by, "_bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.select(
         "*", *[F.coalesce(F.sum(c).over(w_in), F.lit(0)).alias(f"_w_{c}") for c in value_cols]
     )
-    # ``offsets`` has one row per range: bounded by ``ranges``.
-    joined = within.join(F.broadcast(offsets), "_bucket")
+    # ``offsets`` has one row per range, and one more for each group that starts within a range.
+    joined = within.join(F.broadcast(offsets), [*by, "_bucket"])
     return joined.select(
-        *counts.columns, *[(F.col(f"_o_{c}") + F.col(f"_w_{c}")).alias(f"below_{c}") for c in value_cols]
+        *counts.columns, *[(F.col(f"_o_{c}") + F.col(f"_w_{c}")).alias(f"above_{c}") for c in value_cols]
     )
 
 
 def ranking_metrics(df: DataFrame, score: str = "fraud_probability", label: str = "is_fraud",
-                    ranges: int | None = None) -> DataFrame:
-    """One row: exact ROC-AUC (ties count half), average precision (step sum
-    over distinct scores, highest first), positives and negatives."""
-    counts = score_counts(df.where(F.col(score).isNotNull()), score, label)
-    running = running_totals(counts, ["pos", "neg"], ranges)
-    totals = running.agg(
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-        F.sum(F.col("pos").cast("double") * (F.col("below_neg") + 0.5 * F.col("neg"))).alias("_auc_num"),
+                    ranges: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact ROC-AUC (ties count half), average precision (step sum over distinct
+    scores, highest first), positives and negatives: one row, or one per group of ``by``."""
+    counts = score_counts(df.where(F.col(score).isNotNull()), score, label, by)
+    running = running_totals(counts, ["pos", "neg"], ranges, by)
+    pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
+    caught = F.col("above_pos") + pos  # fraud at or above this score
+    sums = running.groupBy(*by).agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
+        F.sum(neg * (F.col("above_pos") + 0.5 * pos)).alias("_ordered_pairs"),
+        F.sum(F.when(pos > 0, pos * caught / (caught + F.col("above_neg") + neg))).alias("_steps"),
     )
-    # Precision at a score: rows at or above it that are fraud, over all rows at or above it.
-    ap_terms = running.crossJoin(F.broadcast(totals.select("P", "N"))).select(
-        F.when(
-            F.col("pos") > 0,
-            F.col("pos") / F.col("P")
-            * (F.col("P") - F.col("below_pos")) / ((F.col("P") - F.col("below_pos")) + (F.col("N") - F.col("below_neg"))),
-        ).alias("_ap")
-    ).agg(F.sum("_ap").alias("_ap_sum"))
-    return totals.crossJoin(ap_terms).select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / F.col("P") / F.col("N")).alias("roc_auc"),
-        F.when(F.col("P") > 0, F.coalesce(F.col("_ap_sum"), F.lit(0.0))).alias("average_precision"),
-        F.coalesce(F.col("P"), F.lit(0)).cast("bigint").alias("positives"),
-        F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("negatives"),
+    return sums.select(
+        *by,
+        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+               F.col("_ordered_pairs") / F.col("positives") / F.col("negatives")).alias("roc_auc"),
+        F.when(F.col("positives") > 0, F.col("_steps") / F.col("positives")).alias("average_precision"),
+        "positives", "negatives",
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.parsing import parse_wall_clock
 from riskloom.operators.quantiles import exact_percentiles
 from riskloom.schema import DEFAULT_CUTOFF, FEATURES
+from riskloom.sources.sinks import cut_lineage
 
 SPLITS = ["train", "evaluation"]
 
@@ -105,17 +106,16 @@ def feature_drift(features: DataFrame, exact: bool = True, accuracy: int = 10_00
     """Per feature: mean, median and sample standard deviation per split, and
     the percent change of the mean. ``exact`` gives exact medians (bounded
     memory, two passes); otherwise a sketch within ``1/accuracy`` of rank."""
-    values = _long_form(features)
-    moments = values.groupBy("feature", "split").agg(
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-    )
+    moments = [F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")]
     if exact:
+        # Medians take several passes, so the features are computed once.
+        values = _long_form(cut_lineage(features.select("split", *FEATURES)))
         medians = exact_percentiles(values, ["feature", "split"], "value", [0.5]).select(
             "feature", "split", F.col("p_0").alias("median"))
+        stats = values.groupBy("feature", "split").agg(*moments).join(medians, ["feature", "split"], "left")
     else:
-        medians = values.groupBy("feature", "split").agg(
-            F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    stats = moments.join(medians, ["feature", "split"], "left")
+        stats = _long_form(features).groupBy("feature", "split").agg(
+            *moments, F.percentile_approx("value", 0.5, accuracy).alias("median"))
     wide = stats.groupBy("feature").agg(*[
         F.max(F.when(F.col("split") == s, F.col(c))).alias(f"{s}_{c}")
         for s in SPLITS for c in ("mean", "median", "std")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.evaluation import running_totals
+
 DEFAULT_ACCURACY = 100_000
 WHOLE_GROUP = 100_000
 
@@ -93,3 +95,25 @@ def _pick_ranks(clean: DataFrame, band: DataFrame, group_cols: list[str]) -> Dat
         F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
     )
     return picked.select(*group_cols, interpolated.alias("_p"))
+
+
+def overall_percentiles(df: DataFrame, value: str, probs: list[float]) -> DataFrame:
+    """One row with the exact, linearly interpolated percentiles ``p_<i>`` of a whole column.
+
+    Distinct values are counted and dealt out by range, so no task holds them all."""
+    counts = df.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(F.col(value).alias("score")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    running = running_totals(counts, ["rows"])
+    n = running.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+    def at(rank: int) -> Column:  # 0-based, from the smallest
+        from_top = n - 1 - rank
+        return F.max(F.when((F.col("above_rows") <= from_top) & (from_top < F.col("above_rows") + F.col("rows")), F.col("score")))
+
+    picked = []
+    for i, p in enumerate(probs):
+        place = p * max(n - 1, 0)
+        low = int(place)
+        low_value, high_value = at(low), at(min(low + 1, max(n - 1, 0)))
+        picked.append((low_value + (high_value - low_value) * (place - low)).alias(f"p_{i}"))
+    return running.agg(*picked)

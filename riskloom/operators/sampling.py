@@ -16,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.sources.sinks import cut_lineage
+
 _SPAN = 2.0 ** 64
 
 
@@ -48,11 +50,11 @@ def stratified_sample(df: DataFrame, key: str, stratum: str, n: int, seed: int =
 
     Strata are few (a closed set of bands), so each per-stratum pick is a
     bounded top-k; nothing gathers a whole stratum in one task."""
-    present = [r[0] for r in df.select(stratum).distinct().collect()]
+    ordered = cut_lineage(df.select(key, stratum, seeded_order(key, seed).alias("_u")))
+    present = [r[0] for r in ordered.select(stratum).distinct().collect()]
     if not present:
         return df.select(key, stratum).limit(0)
     per = max(1, n // len(present))
-    ordered = df.select(key, stratum, seeded_order(key, seed).alias("_u"))
     chosen = None
     for value in present:
         part = ordered.where(F.col(stratum).eqNullSafe(F.lit(value))).orderBy("_u", key).limit(per)
