@@ -17,7 +17,7 @@ from riskloom.operators import envelope as env
 from riskloom.operators import gate
 from riskloom.schema import INGEST_BATCH, INGEST_STREAM
 from riskloom.sources import sinks
-from riskloom.sources.tables import event_log, history_rows, with_copy_key
+from riskloom.sources.tables import event_log, history_rows, silver_scan, with_copy_key
 
 
 def run_time_now() -> Column:
@@ -118,6 +118,18 @@ def reason_counts(gated_rows: DataFrame) -> DataFrame:
     )
 
 
+def lost_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that only ever appear among rejected rows, with the reasons and paths."""
+    rejected = F.col("quarantine_reason").isNotNull()
+    per_transaction = full_gate(spark, root).rows.where(F.col("trans_num") != "").groupBy("trans_num").agg(
+        F.count_if(rejected).alias("attempts"),
+        F.count_if(~rejected).alias("_accepted"),
+        F.sort_array(F.collect_set("quarantine_reason")).alias("reasons"),
+        F.sort_array(F.collect_set("ingest_path")).alias("ingest_paths"),
+    )
+    return per_transaction.where("_accepted = 0").drop("_accepted")
+
+
 def event_id_hash(spark: SparkSession, root: str) -> DataFrame:
     """Every history row with the event ID the stream producer would give it."""
     return history_rows(spark, root).select("row_index", gate.event_id().alias("event_id"))
@@ -152,9 +164,10 @@ def bronze_to_silver(spark: SparkSession, root: str, lake: str, stream_only: boo
     return metrics
 
 
-def history_to_silver(spark: SparkSession, root: str, lake: str, limit: int | None = None) -> DataFrame:
+def history_to_silver(spark: SparkSession, root: str, lake: str, limit: int | None = None,
+                      run_time: Column | None = None) -> DataFrame:
     """Land the history export alone; writes its Silver partition, quarantine and one audit row."""
-    run_time = run_time_now()
+    run_time = run_time if run_time is not None else run_time_now()
     result = history_gate(spark, root, run_time, limit)
     result = gate.GateResult(sinks.cut_lineage(result.rows), run_time)
     sinks.write_silver(result.accepted(), f"{lake}/silver")
@@ -164,20 +177,20 @@ def history_to_silver(spark: SparkSession, root: str, lake: str, limit: int | No
     return metrics
 
 
-def stream_to_silver(spark: SparkSession, root: str, lake: str) -> DataFrame:
-    """Gate newly landed events against the IDs already in Silver and append."""
-    run_time = run_time_now()
-    stored = spark.read.parquet(f"{lake}/silver").select("event_id")
+def stream_to_silver(spark: SparkSession, root: str, lake: str, run_time: Column | None = None) -> DataFrame:
+    """Gate the landed events against the history IDs already in Silver; replaces Silver's
+    streaming partition, so that a rerun gives the same rows, and writes one audit row."""
+    run_time = run_time if run_time is not None else run_time_now()
+    stored = silver_scan(spark, f"{lake}/silver", INGEST_BATCH).select("event_id")
     result = stream_gate(spark, root, run_time, stored_ids=stored)
     result = gate.GateResult(sinks.cut_lineage(result.rows), run_time)
-    sinks.write_silver(result.accepted(), f"{lake}/silver", mode="append")
-    sinks.write_quarantine(result.quarantined(), f"{lake}/quarantine", mode="append")
+    sinks.write_silver(result.accepted(), f"{lake}/silver")
+    sinks.write_quarantine(result.quarantined(), f"{lake}/quarantine")
     metrics = result.metrics([INGEST_STREAM]).drop("ingest_path")
     sinks.write_audit(metrics, f"{lake}/dq_audit")
     return metrics
 
 
-
 # ---- reference SQL (DuckDB), used by the tests as an independent statement of the gate ----
 
 _NUM = r"'^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$'"

@@ -1,91 +1,108 @@
-"""Training, scoring and explaining the fraud classifier, and the anomaly detector.
+"""Training, scoring and explaining the fraud classifier.
 
-Query functions fit once per table folder and session and reuse the fitted
-models; the ``*_job`` functions save and load runs under a given folder.
+Jobs read stored Silver and keep each run (model, manifest, predictions, metrics) in a
+folder of its own. Query functions store Silver and a run once per table folder and
+session, and load that run as any other job would.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.features import all_features_finite
+from riskloom.functions.features import all_features_finite, bad_features, with_features
 from riskloom.functions.scoring import predicted_class, risk_band
-from riskloom.operators import classifier, evaluation, profiling
+from riskloom.operators import classifier, evaluation, profiling, sampling, treeshap
+from riskloom.plans import ingest
 from riskloom.plans.features import silver_features
 from riskloom.plans.scores import classifier_metrics
-from riskloom.schema import DEFAULT_THRESHOLD, FEATURES, GOLD_COLUMNS
+from riskloom.schema import ANALYSIS_THRESHOLDS, DEFAULT_THRESHOLD, FEATURES, GOLD_COLUMNS
 from riskloom.sources import sinks
+from riskloom.sources.tables import silver_scan
+
+MANIFEST_SCHEMA = """
+run_id string, created_at timestamp, training_source string, evaluation_source string,
+training_rows bigint, evaluation_rows bigint, training_fraud_rows bigint, evaluation_fraud_rows bigint,
+training_fraud_rate double, evaluation_fraud_rate double,
+training_first_event_time timestamp_ntz, training_last_event_time timestamp_ntz,
+evaluation_first_event_time timestamp_ntz, evaluation_last_event_time timestamp_ntz,
+features array<string>,
+params struct<n_trees:int,max_depth:int,learning_rate:double,subsample:double,colsample:double,seed:bigint,positive_weight:double>,
+report_threshold double, thresholds_reported array<double>, roc_auc double, pr_auc double
+"""
 
-_FITTED: dict[tuple, dict] = {}
-
+VERSION_PREFIX = "gbt-"
 
-def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows of both splits with their features, unscorable rows included."""
-    return silver_features(spark, root).where(F.col("split").isNotNull())
+_FITTED: dict[tuple, dict] = {}
 
 
 def model_sets(spark: SparkSession, root: str) -> DataFrame:
     """Scorable Silver rows with their split; unscorable rows are left out."""
-    return split_rows(spark, root).where(all_features_finite())
+    return silver_features(spark, root).where(F.col("split").isNotNull() & all_features_finite())
+
 
+def stored_sets(spark: SparkSession, silver: str) -> DataFrame:
+    """Stored Silver rows of both splits with their features, unscorable rows included."""
+    return profiling.with_split(with_features(silver_scan(spark, silver))).where(F.col("split").isNotNull())
 
-def train_run(spark: SparkSession, sets: DataFrame, params: classifier.BoostingParams = classifier.BoostingParams(),
-              run_id: str | None = None) -> dict:
+
+def train_run(sets: DataFrame, source: str, params: classifier.BoostingParams = classifier.BoostingParams(),
+              run_id: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the scorable 'train' rows and evaluate on the scorable 'evaluation' rows.
 
-    The weight of fraud rows comes from all rows of ``sets``. Returns the model and
-    its one-row manifest."""
-    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    The weight of fraud rows comes from all rows of ``sets``. ``source`` names where
+    ``sets`` was read from. Returns the model and its one-row manifest."""
+    spark = sets.sparkSession
+    started = datetime.now(timezone.utc)
     weights = profiling.class_weight(sets).first()
     if not weights["both_classes"]:
         raise ValueError("training needs fraud and non-fraud rows in both splits")
     weight = float(weights["scale_pos_weight"])
     sets = sets.where(all_features_finite())
     train = classifier.stable_order(sets.where(F.col("split") == "train").select("event_id", "is_fraud", *FEATURES))
-    train = sinks.cut_lineage(train)
-    model = classifier.fit(train, weight, params)
-    evaluation_rows = sets.where(F.col("split") == "evaluation")
-    predictions = classifier.fraud_probability(model, evaluation_rows)
-    ranking = evaluation.ranking_metrics(predictions)
-    profile = profiling.dataset_profile(sets)
-    p = {r["split"]: r for r in profile.collect()}
-    manifest = ranking.select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(p["train"]["rows"]).cast("bigint").alias("train_rows"),
-        F.lit(p["evaluation"]["rows"]).cast("bigint").alias("evaluation_rows"),
-        F.lit(p["train"]["fraud_rows"]).cast("bigint").alias("train_fraud"),
-        F.lit(p["evaluation"]["fraud_rows"]).cast("bigint").alias("evaluation_fraud"),
-        F.lit(p["train"]["first_event_time"]).cast("timestamp_ntz").alias("train_first_event_time"),
-        F.lit(p["train"]["last_event_time"]).cast("timestamp_ntz").alias("train_last_event_time"),
-        F.lit(p["evaluation"]["first_event_time"]).cast("timestamp_ntz").alias("evaluation_first_event_time"),
-        F.lit(p["evaluation"]["last_event_time"]).cast("timestamp_ntz").alias("evaluation_last_event_time"),
-        F.lit(weight).alias("scale_pos_weight"),
-        F.array(*[F.lit(f) for f in FEATURES]).alias("features"),
-        "roc_auc",
-        F.col("average_precision").alias("pr_auc"),
-    )
-    manifest = spark.createDataFrame(manifest.collect(), manifest.schema)
-    return {"run_id": run_id, "model": model, "manifest": manifest, "weight": weight, "params": params}
+    model = classifier.fit(sinks.cut_lineage(train), weight, params)
+    ranking = evaluation.ranking_metrics(
+        classifier.fraud_probability(model, sets.where(F.col("split") == "evaluation"))).first()
+    profiles = {row["split"]: row for row in profiling.dataset_profile(sets).collect()}
+    both = [profiles["train"], profiles["evaluation"]]
+    counted = [p[name] for name in ("rows", "fraud_rows", "fraud_rate") for p in both]
+    periods = [p[name] for p in both for name in ("first_event_time", "last_event_time")]
+    fitted_with = [value for name, value in asdict(params).items() if name != "max_bins"]
+    manifest = spark.createDataFrame([(
+        run_id or started.strftime("%Y%m%dT%H%M%SZ"), datetime.now(timezone.utc), source, source, *counted, *periods,
+        list(FEATURES), (*fitted_with, weight), DEFAULT_THRESHOLD, list(ANALYSIS_THRESHOLDS),
+        ranking["roc_auc"], ranking["average_precision"],
+    )], MANIFEST_SCHEMA)
+    return model, manifest
+
+
+def open_run(spark: SparkSession, silver: str, runs: str, run_id: str) -> dict:
+    """A saved run, checked and loaded, with the stored Silver rows it is applied to."""
+    path = f"{runs}/{run_id}"
+    model, _ = classifier.load_run(spark, path, run_id)
+    return {"run_id": run_id, "model": model, "path": path, "silver": silver, "sets": stored_sets(spark, silver)}
 
 
 def fitted(spark: SparkSession, root: str, params: classifier.BoostingParams = classifier.BoostingParams()) -> dict:
-    """The run saved for ``root``'s tables in this session, trained and saved on first use.
-
-    It is loaded from its files, so that what is scored with has passed the run checks."""
+    """The run saved for ``root``'s tables in this session, trained and saved on first use."""
     key = (spark.sparkContext.applicationId, root, params)
     if key not in _FITTED:
-        run = train_run(spark, split_rows(spark, root), params)
-        path = f"{sinks.ensure_checkpoint_dir(spark)}/runs/{run['run_id']}"
-        classifier.save_run(run["model"], run["manifest"], path)
-        model, _ = classifier.load_run(spark, path, run["run_id"])
-        _FITTED[key] = run | {"model": model, "path": path}
+        work = sinks.work_folder(spark, "models")
+        ingest.bronze_to_silver(spark, root, f"{work}/lake")
+        silver, runs = f"{work}/lake/silver", f"{work}/runs"
+        _FITTED[key] = open_run(spark, silver, runs, train_job(spark, silver, runs, params))
     return _FITTED[key]
 
 
+def evaluation_set(run: dict) -> DataFrame:
+    """The scorable rows after the time cut."""
+    return run["sets"].where((F.col("split") == "evaluation") & all_features_finite())
+
+
 def score_frame(model: PipelineModel, rows: DataFrame, run_id: str, model_version: str,
                 threshold: float = DEFAULT_THRESHOLD, divert: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Score rows that carry the eleven features. Rows with a missing or
@@ -128,21 +145,44 @@ def check_gold(gold: DataFrame) -> None:
 
 
 def model_version_of(run_id: str) -> str:
-    return f"gbt-{run_id}"
+    return f"{VERSION_PREFIX}{run_id}"
+
+
+def run_id_of(model_version: Column) -> Column:
+    """The run that a model version names."""
+    return F.regexp_replace(model_version, f"^{VERSION_PREFIX}", "")
 
 
 # ---- query functions ----
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The manifest saved with a run; fails when it or the Silver it names is missing."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest")
+    for source in set(manifest.select("training_source", "evaluation_source").first()):
+        silver_scan(spark, source)
+    return manifest
+
+
+def training_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """What the saved classifier was trained on: sources, periods, class counts, features, parameters."""
+    return read_manifest(spark, fitted(spark, root)["path"]).drop("roc_auc", "pr_auc")
+
+
 def train_fraud_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the class-weighted boosted trees on history, evaluate on the later month."""
-    return fitted(spark, root)["manifest"]
+    return read_manifest(spark, fitted(spark, root)["path"]).select(
+        "run_id", F.col("training_rows").alias("train_rows"), "evaluation_rows",
+        F.col("training_fraud_rows").alias("train_fraud"), F.col("evaluation_fraud_rows").alias("evaluation_fraud"),
+        F.col("training_first_event_time").alias("train_first_event_time"),
+        F.col("training_last_event_time").alias("train_last_event_time"),
+        "evaluation_first_event_time", "evaluation_last_event_time",
+        F.col("params.positive_weight").alias("scale_pos_weight"), "features", "roc_auc", "pr_auc")
 
 
 def score_transactions(spark: SparkSession, root: str, all_rows: bool = False) -> DataFrame:
     """Score the evaluation set (or every scorable Silver row) into the Gold table."""
     run = fitted(spark, root)
-    sets = model_sets(spark, root)
-    scope = sets if all_rows else sets.where(F.col("split") == "evaluation")
+    scope = run["sets"].where(all_features_finite()) if all_rows else evaluation_set(run)
     scored, _ = score_frame(run["model"], scope, run["run_id"], model_version_of(run["run_id"]))
     return gold_rows(scored)
 
@@ -154,41 +194,43 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- jobs that save and load runs ----
 
-def train_job(spark: SparkSession, root: str, runs_path: str,
+def train_job(spark: SparkSession, silver: str, runs: str,
               params: classifier.BoostingParams = classifier.BoostingParams()) -> str:
-    """Fit, then save model, manifest, evaluation predictions and classifier
-    metrics under ``runs_path/<run_id>``; returns the run ID."""
-    run = train_run(spark, split_rows(spark, root), params)
-    path = f"{runs_path}/{run['run_id']}"
-    classifier.save_run(run["model"], run["manifest"], path)
-    evaluation_rows = model_sets(spark, root).where(F.col("split") == "evaluation")
-    predictions = classifier.fraud_probability(run["model"], evaluation_rows)
+    """Fit on stored Silver, then save model, manifest, evaluation predictions and
+    classifier metrics under ``runs/<run_id>``; returns the run ID."""
+    sets = stored_sets(spark, silver)
+    model, manifest = train_run(sets, silver, params)
+    run_id = manifest.first()["run_id"]
+    path = f"{runs}/{run_id}"
+    classifier.save_run(model, manifest, path)
+    predictions = sinks.cut_lineage(classifier.fraud_probability(
+        model, sets.where((F.col("split") == "evaluation") & all_features_finite())
+    ).select("event_id", "event_ts", "is_fraud", "fraud_probability"))
     p = F.col("fraud_probability")
-    preds = predictions.select(
+    sinks.write_table(predictions.select(
         "event_id", F.col("event_ts").alias("event_time"), F.col("is_fraud").alias("y_true"), "fraud_probability",
-        *[predicted_class(p, t).alias(f"prediction_at_{int(round(t * 100)):03d}") for t in (0.3, 0.5, 0.7)])
-    sinks.write_table(preds, f"{path}/predictions")
+        *[predicted_class(p, t).alias(f"prediction_at_{int(round(t * 100)):03d}") for t in ANALYSIS_THRESHOLDS],
+    ), f"{path}/predictions")
     sinks.write_table(classifier_metrics(predictions), f"{path}/metrics")
-    return run["run_id"]
+    return run_id
 
 
-def score_job(spark: SparkSession, root: str, runs_path: str, run_id: str, gold_path: str,
+def score_job(spark: SparkSession, silver: str, runs: str, run_id: str, gold_path: str,
               all_rows: bool = False, divert_path: str | None = None, dry_run: bool = False) -> DataFrame:
-    """Score with a pinned saved run and overwrite the Gold table.
-
-    The run is checked before any scoring; the Gold output is checked before
-    it is written; a dry run checks everything and writes nothing. Returns
-    counts per risk band and per predicted class."""
-    model, _ = classifier.load_run(spark, f"{runs_path}/{run_id}", run_id)
-    sets = model_sets(spark, root) if divert_path is None else silver_features(spark, root).where(F.col("split").isNotNull())
-    scope = sets if all_rows else sets.where(F.col("split") == "evaluation")
-    scored, side = score_frame(model, scope, run_id, model_version_of(run_id), divert=divert_path is not None)
+    """Score stored Silver with a pinned saved run and overwrite the Gold table.
+
+    The run is checked before any scoring; the Gold output is checked before it is
+    written; a dry run checks everything and writes nothing. Unscorable rows make the
+    job fail, or go to ``divert_path``. Returns counts per risk band and per predicted class."""
+    run = open_run(spark, silver, runs, run_id)
+    scope = run["sets"] if all_rows else run["sets"].where(F.col("split") == "evaluation")
+    scored, side = score_frame(run["model"], scope, run_id, model_version_of(run_id), divert=divert_path is not None)
     gold = sinks.cut_lineage(gold_rows(scored))
     check_gold(gold)
     if not dry_run:
         sinks.write_table(gold, gold_path)
         if side is not None:
-            sinks.write_table(side.select("event_id", "ingest_path"), divert_path)
+            sinks.write_table(side.select("event_id", "ingest_path", bad_features().alias("bad_features")), divert_path)
     return gold.select(F.inline(F.array(
         F.struct(F.lit("risk_band").alias("dimension"), F.col("risk_band").alias("value")),
         F.struct(F.lit("predicted_fraud").alias("dimension"), F.col("predicted_fraud").cast("string").alias("value")),
@@ -197,25 +239,21 @@ def score_job(spark: SparkSession, root: str, runs_path: str, run_id: str, gold_
 
 # ---- explanations ----
 
-def explained_rows(spark: SparkSession, root: str, n: int = 5_000, seed: int = 42,
-                   all_rows: bool = False) -> DataFrame:
-    """Tree Shapley contributions of the fitted classifier for a seeded sample of
-    evaluation transactions (or all of them)."""
-    from riskloom.operators import sampling, treeshap
-
-    run = fitted(spark, root)
-    evaluation_rows = model_sets(spark, root).where(F.col("split") == "evaluation")
+def explained_rows(run: dict, n: int = 5_000, seed: int = 42, all_rows: bool = False) -> DataFrame:
+    """Tree Shapley contributions of a run's model for a seeded sample of evaluation
+    transactions (or all of them)."""
+    rows = evaluation_set(run)
     if not all_rows:
-        picked = sampling.seeded_sample(evaluation_rows.select("event_id"), "event_id", n, seed)
-        evaluation_rows = evaluation_rows.join(picked, "event_id", "left_semi")
-    scored = classifier.fraud_probability(run["model"], evaluation_rows.select("event_id", *FEATURES))
+        picked = sampling.seeded_sample(rows.select("event_id"), "event_id", n, seed)
+        rows = rows.join(picked, "event_id", "left_semi")
+    scored = classifier.fraud_probability(run["model"], rows.select("event_id", *FEATURES))
     if "explainer" not in run:
         run["explainer"] = treeshap.explainer(treeshap.trees_from_model(run["model"].stages[-1]))
-    return treeshap.explain(spark, run["explainer"], scored, FEATURES)
+    return treeshap.explain(rows.sparkSession, run["explainer"], scored, FEATURES)
 
 
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
-    return explained_rows(spark, root).select("event_id", "fraud_probability", "base_value", "shap", "sum_abs_shap")
+    return explained_rows(fitted(spark, root)).select("event_id", "fraud_probability", "base_value", "shap", "sum_abs_shap")
 
 
 def global_importance(explained: DataFrame) -> DataFrame:
@@ -228,13 +266,11 @@ def global_importance(explained: DataFrame) -> DataFrame:
 
 
 def shap_global_importance(spark: SparkSession, root: str) -> DataFrame:
-    return global_importance(explained_rows(spark, root))
+    return global_importance(explained_rows(fitted(spark, root)))
 
 
 def rank_importance(importance: DataFrame) -> DataFrame:
     """Rank 1 + number of strictly larger values; eleven rows, so one small window."""
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("mean_absolute_shap"))
     return importance.select("feature", "mean_absolute_shap", F.rank().over(w).cast("int").alias("rank")).orderBy(
         "rank", "feature")
@@ -252,12 +288,10 @@ def local_explanation(explained: DataFrame, k: int = 10) -> DataFrame:
     items = top.select("event_id", F.inline(F.arrays_zip(
         names.alias("feature"), values.alias("feature_value"), F.col("shap").alias("contribution"),
         F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)).alias("pos"))))
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc(F.abs("contribution")), "pos")
     return items.orderBy(F.desc(F.abs("contribution")), "pos").limit(k).select(
         "event_id", F.row_number().over(w).cast("int").alias("rank"), "feature", "feature_value", "contribution")
 
 
 def shap_local_explanation(spark: SparkSession, root: str) -> DataFrame:
-    return local_explanation(explained_rows(spark, root))
+    return local_explanation(explained_rows(fitted(spark, root)))

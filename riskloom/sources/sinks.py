@@ -8,6 +8,8 @@ large files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder for what one job stores on its way."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder, so later actions read
     it back instead of recomputing its plan, also after executors are lost."""
