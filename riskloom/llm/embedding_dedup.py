@@ -23,12 +23,15 @@ from riskloom.sources.sinks import cut_lineage
 ROWS_AT_ONCE = 256
 
 
-def usable(df: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
-    """``id, label, vector`` of rows that can have links: a label, and a finite vector other than zero."""
+def usable_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
+    """``id, label, vector`` of every row; the vector is null unless the row can have links.
+
+    That takes a label, and a finite vector other than zero."""
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                      F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    return rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    can_link = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    return rows.select("id", F.xxhash64("label").alias("label"), F.when(can_link, F.col("vector")).alias("vector"))
 
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -102,13 +105,14 @@ def near_duplicates(df: DataFrame, id_col: str, vector_col: str, label_col: str,
 
     Links join vectors of equal label and length with a cosine of at least ``least``;
     ``n_links`` counts a row's links, the component is the smallest ID reachable over them.
-    Rows without label, and null, zero, or not wholly finite vectors have no link.
+    Rows without label, and null, zero, or not wholly finite vectors have no link. Repeated
+    rows are vectors of their own, linked with each other.
 
     There are about four times the square root of the vectors as pivots, at most
     ``max_pivots``. Equal vectors are searched for once and counted. Inverted lists of more
     than ``list_rows`` vectors are cut into blocks, and all pairs of blocks compared."""
-    rows = df.select(F.col(id_col).cast("long").alias("id"))
-    valid = usable(df, id_col, vector_col, label_col).withColumn("label", F.xxhash64("label"))
+    rows = usable_vectors(df, id_col, vector_col, label_col)
+    valid = rows.where("vector is not null")
     distinct = cut_lineage(valid.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     lengths = {r["dims"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("dims")).count().collect()}
     pivots = {}
@@ -158,6 +162,5 @@ def near_duplicates(df: DataFrame, id_col: str, vector_col: str, label_col: str,
         .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"))
     )
-    linked = valid.join(named, ["label", "vector"]).select("id", "n_links", "component_id")
-    return rows.join(linked, "id", "left").select(
-        "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    alone = rows.where("vector is null").selectExpr("id", "0L as n_links", "id as component_id")
+    return valid.join(named, ["label", "vector"]).select("id", "n_links", "component_id").unionByName(alone)

@@ -131,13 +131,12 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack(pieces: DataFrame, capacity: int, partition_rows: int = 20_000, rounds: int = 4) -> DataFrame:
-    """``id, piece, sequence_id, offset`` for every piece (``id, piece, length``), of 1 to ``capacity`` tokens.
+    """Every row of ``token_pieces``, of 1 to ``capacity`` tokens, with its place: adds ``sequence_id, offset``.
 
     Partitions hold about ``partition_rows`` pieces. A partition whose sequences are as few
     as its bound keeps them all; otherwise it keeps the full ones and gives the pieces of
     the others to the next round, which deals them out anew. The last round keeps all."""
-    placed = None
-    left = pieces.select("id", "piece", F.col("length").cast("int").alias("length"))
+    placed, left, names = None, pieces, pieces.columns
     for number in range(rounds):
         parts = ceil(left.count() / partition_rows)
         if not parts:
@@ -153,22 +152,22 @@ def pack(pieces: DataFrame, capacity: int, partition_rows: int = 20_000, rounds:
                 if not last and own.max() + 1 > fewest_sequences(lengths[a:b], capacity):
                     kept[a:b] = (np.bincount(own, weights=lengths[a:b]) == capacity)[own]
                 sequence[a:b] = own + ((number << 56) | (int(part[a]) << 28))
-            return {"id": table.column("id").combine_chunks(), "piece": table.column("piece").combine_chunks(),
-                    "length": lengths, "sequence_id": sequence, "offset": offset, "kept": kept}
+            own_columns = {name: table.column(name).combine_chunks() for name in names}
+            return own_columns | {"sequence_id": sequence, "offset": offset, "kept": kept}
 
         dealt = left.withColumn("part", F.pmod(F.xxhash64("id", "piece", F.lit(number)), F.lit(parts)).cast("int"))
         packed = cut_lineage(map_sorted_groups(
-            dealt, ["part"], ["id", "piece"], convert,
-            "id long, piece int, length int, sequence_id long, offset long, kept boolean"))
-        done = packed.where("kept").select("id", "piece", "sequence_id", "offset")
+            dealt, ["part"], ["id", "piece"], convert, f"{PIECES}, sequence_id long, offset long, kept boolean"))
+        done = packed.where("kept").drop("kept")
         placed = done if placed is None else placed.unionByName(done)
-        left = packed.where("not kept").select("id", "piece", "length")
+        left = packed.where("not kept").select(*names)
     if placed is None:
-        return pieces.selectExpr("id", "piece", "0L as sequence_id", "0L as offset").limit(0)
+        return pieces.selectExpr("*", "0L as sequence_id", "0L as offset").limit(0)
     return placed
 
 
 def pack_documents(df: DataFrame, id_col: str, text_col: str, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Every piece of every document with its place: ``id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    pieces = cut_lineage(token_pieces(df, id_col, text_col, tokenizer_path, capacity))
-    return pieces.join(pack(pieces, capacity), ["id", "piece"])
+    """Every piece of every document with its place: ``id, piece, start, length, ids_crc32, sequence_id, offset``.
+
+    Repeated rows are documents of their own. An empty table gives no rows."""
+    return pack(cut_lineage(token_pieces(df, id_col, text_col, tokenizer_path, capacity)), capacity)

@@ -71,6 +71,13 @@ def test_packing_holds_every_piece_once_without_gaps(documents):
     assert packing.pack_documents(documents([]), "doc_id", "text", path).count() == 0
 
 
+def test_packing_gives_repeated_rows_places_of_their_own(documents):
+    twice = documents(["one two three", None]).union(documents(["one two three"]))
+    rows = packing.pack_documents(twice, "doc_id", "text", tokenizer_file("word_bpe_49k.json"), capacity=8).collect()
+    assert sorted((r.id, r.length) for r in rows) == [(0, 4), (0, 4), (1, 1)]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 3
+
+
 def test_bound_is_never_above_a_packing():
     assert packing.fewest_sequences(np.array([60, 60, 60]), 100) == 3
     assert packing.fewest_sequences(np.array([34, 34, 34]), 100) == 2

@@ -47,3 +47,10 @@ def test_links_equal_a_full_comparison(spark):
         assert sum(r.n_links for r in found) >= 0.9 * sum(map(len, links.values()))
         assert sum(r.component_id == group[r.id] for r in found) >= 0.97 * len(found)
     assert embedding_dedup.near_duplicates(table.limit(0), "vec_id", "embedding", "label").count() == 0
+
+
+def test_repeated_rows_are_vectors_of_their_own(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (3, None, 1), (3, None, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = embedding_dedup.near_duplicates(table, "vec_id", "embedding", "label").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (1, 1, 1), (2, 0, 2), (3, 0, 3), (3, 0, 3)]
