@@ -98,7 +98,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str, text_col:
 
     One document per group of near copies takes part. In each round a view passes on the
     labels of unlabelled documents whose log odds are beyond ``sure``. A quarter of the
-    labels is held out for calibration. Returns None unless both classes are labelled."""
+    labels is held out for calibration. Returns None unless both classes are labelled in both parts."""
     sample = labelled_sample(labels, id_col, label_col, per_class, seed)
     share = min(1.0, unlabelled / max(documents.count(), 1))
     rows = (
@@ -110,19 +110,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str, text_col:
     seen = seen.join(F.broadcast(known), "id")
     first = seen.groupBy("signature", "label").agg(F.min("id").alias("id")).select("id")
     seen = seen.join(F.broadcast(first), "id", "left_semi").coalesce(4)
+    held = hash_share("id", seed + 2) < HELD_OUT
+    counts = {(r["label"], r["held"]): r["count"] for r in
+              seen.where("label is not null").groupBy("label", held.alias("held")).count().collect()}
+    if len(counts) < 4:
+        return None
     bins = [f"{name}_bin" for name in STYLE]
     cut = QuantileDiscretizer(inputCols=STYLE, outputCols=bins, numBuckets=16, relativeError=0.002).fit(seen)
     features = PipelineModel([
         cut, FeatureHasher(inputCols=bins, categoricalCols=bins, outputCol="text_view", numFeatures=4096),
         FeatureHasher(inputCols=METADATA, categoricalCols=METADATA, outputCol="metadata_view", numFeatures=4096)])
     seen = features.transform(seen).select("id", "label", "text_view", "metadata_view").persist()
-    held = hash_share("id", seed + 2) < HELD_OUT
     train, held_out = seen.where("label is not null").where(~held), seen.where("label is not null").where(held)
-    counts = {(r["label"], r["held"]): r["count"] for r in
-              seen.where("label is not null").groupBy("label", held.alias("held")).count().collect()}
-    if len(counts) < 4:
-        seen.unpersist()
-        return None
     pool = seen.where("label is null").drop("label")
 
     def fit(view: str, lessons: DataFrame | None) -> LogisticRegressionModel:
