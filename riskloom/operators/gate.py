@@ -113,15 +113,18 @@ def flatten_envelopes(lines: DataFrame, body: str = "body") -> DataFrame:
 
 
 def prepare_events(lines: DataFrame) -> DataFrame:
-    """Landed event lines (``seq_no``, ``body``) in gate shape."""
+    """Landed event lines (``seq_no``, ``body``) in gate shape.
+
+    ``arrival_rank``, if there, orders lines before their ``seq_no`` does."""
     flat = flatten_envelopes(lines)
+    rank = F.col("arrival_rank") if "arrival_rank" in lines.columns else F.lit(RANK_STREAM)
     copy_key = F.col("copy_key") if "copy_key" in lines.columns else F.lit(0).cast(T.LongType())
     flat = flat.withColumns({
         "ingestion_time": F.col("ingestion_time").try_cast(T.TimestampType()),
         "copy_key": copy_key,
     })
     return flat.select(
-        F.lit(RANK_STREAM).alias("arrival_rank"),
+        rank.alias("arrival_rank"),
         F.col("seq_no").cast(T.LongType()).alias("arrival_id"),
         F.col("copy_key").cast(T.LongType()),
         *_text_columns(flat, INGEST_STREAM),

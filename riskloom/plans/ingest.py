@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from riskloom.operators import envelope as env
 from riskloom.operators import gate
 from riskloom.schema import INGEST_BATCH, INGEST_STREAM
 from riskloom.sources import sinks
-from riskloom.sources.tables import event_log, history_rows, silver_scan, with_copy_key
+from riskloom.sources.tables import event_log, history_rows, read_landed_jsonl, silver_scan, with_copy_key
 
 
 def run_time_now() -> Column:
@@ -50,6 +50,18 @@ def stream_gate(spark: SparkSession, root: str, run_time: Column | None = None,
     return gate.run_gate(prepared, run_time, stored_ids)
 
 
+def landed_gate(spark: SparkSession, bronze: str, run_time: Column | None = None) -> gate.GateResult:
+    """Gate the event files landed under ``bronze``, without earlier Silver.
+
+    Lines arrive by partition name, compared as text, then by their place in the partition."""
+    run_time = run_time if run_time is not None else run_time_now()
+    lines = read_landed_jsonl(spark, bronze).withColumn("copy_key", F.monotonically_increasing_id())
+    # One row per source partition: a bounded broadcast.
+    names = lines.select("partition").distinct()
+    ranked = names.select("partition", (F.lit(gate.RANK_STREAM) + F.row_number().over(Window.orderBy("partition"))).alias("arrival_rank"))
+    return gate.run_gate(gate.prepare_events(lines.join(F.broadcast(ranked), "partition")), run_time)
+
+
 def full_gate(spark: SparkSession, root: str, run_time: Column | None = None,
               stream_only: bool = False, batch_limit: int | None = None) -> gate.GateResult:
     """History and stream through one gate, history first."""
@@ -164,31 +176,35 @@ def bronze_to_silver(spark: SparkSession, root: str, lake: str, stream_only: boo
     return metrics
 
 
-def history_to_silver(spark: SparkSession, root: str, lake: str, limit: int | None = None,
-                      run_time: Column | None = None) -> DataFrame:
-    """Land the history export alone; writes its Silver partition, quarantine and one audit row."""
-    run_time = run_time if run_time is not None else run_time_now()
-    result = history_gate(spark, root, run_time, limit)
-    result = gate.GateResult(sinks.cut_lineage(result.rows), run_time)
+def store_side(result: gate.GateResult, lake: str, ingest_path: str) -> DataFrame:
+    """Replace one ingestion path's Silver and quarantine, and write and return its audit row."""
+    result = gate.GateResult(sinks.cut_lineage(result.rows), result.run_time)
     sinks.write_silver(result.accepted(), f"{lake}/silver")
     sinks.write_quarantine(result.quarantined(), f"{lake}/quarantine")
-    metrics = result.metrics([INGEST_BATCH]).drop("ingest_path")
+    metrics = result.metrics([ingest_path]).drop("ingest_path")
     sinks.write_audit(metrics, f"{lake}/dq_audit")
     return metrics
 
 
+def history_to_silver(spark: SparkSession, root: str, lake: str, limit: int | None = None,
+                      run_time: Column | None = None) -> DataFrame:
+    """Land the history export alone; writes its Silver partition, quarantine and one audit row."""
+    run_time = run_time if run_time is not None else run_time_now()
+    return store_side(history_gate(spark, root, run_time, limit), lake, INGEST_BATCH)
+
+
 def stream_to_silver(spark: SparkSession, root: str, lake: str, run_time: Column | None = None) -> DataFrame:
     """Gate the landed events against the history IDs already in Silver; replaces Silver's
     streaming partition, so that a rerun gives the same rows, and writes one audit row."""
     run_time = run_time if run_time is not None else run_time_now()
     stored = silver_scan(spark, f"{lake}/silver", INGEST_BATCH).select("event_id")
-    result = stream_gate(spark, root, run_time, stored_ids=stored)
-    result = gate.GateResult(sinks.cut_lineage(result.rows), run_time)
-    sinks.write_silver(result.accepted(), f"{lake}/silver")
-    sinks.write_quarantine(result.quarantined(), f"{lake}/quarantine")
-    metrics = result.metrics([INGEST_STREAM]).drop("ingest_path")
-    sinks.write_audit(metrics, f"{lake}/dq_audit")
-    return metrics
+    return store_side(stream_gate(spark, root, run_time, stored_ids=stored), lake, INGEST_STREAM)
+
+
+def landed_to_silver(spark: SparkSession, bronze: str, lake: str, run_time: Column | None = None) -> DataFrame:
+    """Rebuild Silver's streaming partition from the event files landed under ``bronze``, when
+    the stream can't be read again. The history's partition stays as it is."""
+    return store_side(landed_gate(spark, bronze, run_time), lake, INGEST_STREAM)
 
 
 # ---- reference SQL (DuckDB), used by the tests as an independent statement of the gate ----

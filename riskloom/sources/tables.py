@@ -76,23 +76,26 @@ def event_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "txn_event_log")
 
 
+def landed_line(seq_no: Column, body: Column) -> Column:
+    """A line of landed Bronze: the event's JSON text, and its place in the source partition."""
+    return F.concat(F.lit('{"seq_no":'), seq_no, F.lit(',"body":'), body, F.lit("}"))
+
+
 def read_landed_jsonl(spark: SparkSession, path: str) -> DataFrame:
-    """Read Bronze JSONL files (``partition=<id>/`` folders) as lines.
-
-    Arrival order is ``file_path``, ``block_start``, ``line_no``: the line number counts
-    on within the part of the file that one task reads."""
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.jsonl")
-        .text(path)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-        )
-    )
-    return lines.where(F.trim("line") != "")
+    """Landed Bronze lines in any ``.jsonl`` file below ``path``; fail when there is no such file.
+
+    Returns ``partition`` (name of the ``partition=<id>`` folder), ``seq_no`` and ``body``,
+    the JSON text as it was landed. Blank lines are skipped; other lines that ``landed_line``
+    did not write come back whole as ``body``, after all numbered ones."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.jsonl").text(path)
+    if not any(file.endswith(".jsonl") for file in lines.inputFiles()):
+        raise FileNotFoundError(f"no landed .jsonl file under {path}")
+    written = r'(?s)^\{"seq_no":(-?[0-9]+),"body":(.*)\}$'
+    numbered = F.col("value").rlike(written)
+    return lines.where(F.trim("value") != "").select(
+        F.regexp_extract("_metadata.file_path", "partition=([^/]*)", 1).alias("partition"),
+        F.when(numbered, F.regexp_extract("value", written, 1).cast("long")).otherwise(F.lit(2**63 - 1)).alias("seq_no"),
+        F.when(numbered, F.regexp_extract("value", written, 2)).otherwise(F.col("value")).alias("body"))
 
 
 def silver_scan(spark: SparkSession, silver_path: str, ingest_path: str | None = None) -> DataFrame:
