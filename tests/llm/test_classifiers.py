@@ -91,3 +91,51 @@ def test_licences_are_found_by_their_sentences_in_order(documents):
         [], [], [], ["Apache-2.0"], ["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], [], ["CC-BY-NC-4.0", "MIT"]]
     match = found[3].matches[0]
     assert texts[3][match.start:match.end] == "Licensed under the Apache License, Version 2.0"
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("""# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0""", ["Apache-2.0"]),
+    (""" * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.""", ["GPL-2.0"]),
+    (""" * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""", ["LGPL-2.1"]),
+    ("""This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""", ["AGPL-3.0"]),
+    ("""/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""", ["MPL-2.0"]),
+    ("""Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""", ["ISC"]),
+    ("""To the extent possible under law, the author(s) have waived all copyright and
+related or neighboring rights to this work.""", ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("""Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+    * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+    * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.""", ["BSD-3-Clause"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT", ["GPL-2.0", "MIT"]),
+    ("This code is not licensed under the MIT License.", []),
+])
+def test_official_headers_are_found_as_they_stand(text, expected):
+    matches = licences.LicenceScanner(licences.SENTENCES, licences.RULES).scan(f"Some prose.\n{text}\nMore prose.")
+    assert [m["licence"] for m in matches] == expected
+    if expected == ["Apache-2.0"]:
+        assert matches[0]["end"] - matches[0]["start"] > 150
