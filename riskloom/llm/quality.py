@@ -92,24 +92,18 @@ def _margin(model: LogisticRegressionModel, df: DataFrame, name: str) -> DataFra
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, source_col: str, lang_col: str,
-                label_col: str, per_class: int = 3000, unlabelled: int = 6000, rounds: int = 2,
-                sure: float = 3.0, seed: int = 42) -> QualityModel | None:
-    """Co-train on about ``per_class`` labelled documents of each class and ``unlabelled`` others.
+                label_col: str, per_class: int = 3000, rounds: int = 2, sure: float = 3.0,
+                seed: int = 42) -> QualityModel | None:
+    """Co-train on about ``per_class`` labelled documents of each class and all others.
 
     One document per group of near copies takes part. In each round a view passes on the
-    labels of unlabelled documents whose log odds are beyond ``sure``. A quarter of the
-    labels is held out for calibration. Returns None unless both classes are labelled in both parts."""
-    sample = labelled_sample(labels, id_col, label_col, per_class, seed)
-    share = min(1.0, unlabelled / max(documents.count(), 1))
-    rows = (
-        documents.withColumn("id", F.col(id_col).cast("long")).select("id", *{id_col, text_col, source_col, lang_col} - {"id"})
-        .join(F.broadcast(sample), "id", "left").where((F.col("label").isNotNull()) | (hash_share("id", seed + 1) < share))
-    )
-    known = rows.select("id", (F.col("label") > 0).cast("double").alias("label"))
-    seen = cut_lineage(views(rows, "id", text_col, source_col, lang_col, sign=True))
-    seen = seen.join(F.broadcast(known), "id")
-    first = seen.groupBy("signature", "label").agg(F.min("id").alias("id")).select("id")
-    seen = seen.join(F.broadcast(first), "id", "left_semi").coalesce(4)
+    labels of all other documents whose log odds are beyond ``sure``, as counts per
+    combination of what the other view sees. A quarter of the labels is held out for
+    calibration. Returns None unless both classes are labelled in both parts."""
+    sample = labelled_sample(labels, id_col, label_col, per_class, seed).select("id", (F.col("label") > 0).cast("double").alias("label"))
+    seen = views(documents, id_col, text_col, source_col, lang_col, sign=True).join(F.broadcast(sample), "id", "left")
+    first = F.min(F.struct("id", *METADATA, *STYLE)).alias("first")
+    seen = cut_lineage(seen.groupBy("signature", "label").agg(first).select("label", "first.*"))
     held = hash_share("id", seed + 2) < HELD_OUT
     counts = {(r["label"], r["held"]): r["count"] for r in
               seen.where("label is not null").groupBy("label", held.alias("held")).count().collect()}
@@ -117,25 +111,42 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str, text_col:
         return None
     bins = [f"{name}_bin" for name in STYLE]
     cut = QuantileDiscretizer(inputCols=STYLE, outputCols=bins, numBuckets=16, relativeError=0.002).fit(seen)
-    features = PipelineModel([
-        cut, FeatureHasher(inputCols=bins, categoricalCols=bins, outputCol="text_view", numFeatures=4096),
-        FeatureHasher(inputCols=METADATA, categoricalCols=METADATA, outputCol="metadata_view", numFeatures=4096)])
-    seen = features.transform(seen).select("id", "label", "text_view", "metadata_view").persist()
-    train, held_out = seen.where("label is not null").where(~held), seen.where("label is not null").where(held)
-    pool = seen.where("label is null").drop("label")
-
-    def fit(view: str, lessons: DataFrame | None) -> LogisticRegressionModel:
-        rows = train.select("label", view)
-        rows = rows if lessons is None else rows.unionByName(lessons.select("label", view))
-        return LogisticRegression(featuresCol=view, maxIter=15, regParam=1e-3).fit(rows)
-
-    text, metadata = fit("text_view", None), fit("metadata_view", None)
+    text_view = FeatureHasher(inputCols=bins, categoricalCols=bins, outputCol="text_view", numFeatures=4096)
+    metadata_view = FeatureHasher(inputCols=METADATA, categoricalCols=METADATA, outputCol="metadata_view", numFeatures=1 << 16)
+    features = PipelineModel([cut, text_view, metadata_view])
+    known = features.transform(seen.where("label is not null").coalesce(4)).withColumn("weight", F.lit(1.0)).persist()
+    train, held_out = known.where(~held), known.where(held)
+    n_train = counts[0.0, False] + counts[1.0, False]
+    pool = cut.transform(seen.where("label is null")).select(*bins, *METADATA).persist()
+
+    def fit(view: FeatureHasher, lessons: DataFrame | None = None, most: float = float("inf")) -> LogisticRegressionModel:
+        """Fit on the labels and on ``lessons``, which together weigh ``most`` at most.
+
+        The penalty stays that of the labels alone, so that a rare value's weight doesn't
+        shrink as the table grows."""
+        name, rows, total = view.getOutputCol(), train, 0.0
+        if lessons is not None:
+            total = lessons.agg(F.sum("weight")).first()[0] or 0.0
+            share = min(1.0, most / total) if total else 1.0
+            total *= share
+            lessons = view.transform(lessons).withColumn("weight", F.col("weight") * share)
+            rows = train.select("label", name, "weight").unionByName(lessons.select("label", name, "weight"))
+        penalty = 1e-3 * n_train / (n_train + total)
+        return LogisticRegression(featuresCol=name, weightCol="weight", maxIter=15, regParam=penalty).fit(rows)
+
+    def lessons(model: LogisticRegressionModel, view: FeatureHasher, other: FeatureHasher) -> DataFrame:
+        """How many documents ``model`` is sure of, by label and what the other view sees."""
+        certain = _margin(model, view.transform(pool), "margin").where(F.abs("margin") > sure)
+        return certain.groupBy((F.col("margin") > 0).cast("double").alias("label"), *other.getInputCols()).agg(
+            F.count("*").cast("double").alias("weight")).persist()
+
+    text, metadata = fit(text_view), fit(metadata_view)
     for _ in range(rounds):
-        certain = [
-            _margin(model, pool, "margin").where(F.abs("margin") > sure).withColumn("label", (F.col("margin") > 0).cast("double"))
-            for model in (text, metadata)
-        ]
-        text, metadata = fit("text_view", certain[1]), fit("metadata_view", certain[0])
+        from_text, from_metadata = lessons(text, text_view, metadata_view), lessons(metadata, metadata_view, text_view)
+        # A source is a coarse judge of single texts, so what it teaches never outweighs the labels.
+        text, metadata = fit(text_view, from_metadata, most=n_train), fit(metadata_view, from_text)
+        from_text.unpersist()
+        from_metadata.unpersist()
 
     def scale(model: LogisticRegressionModel) -> tuple[float, float]:
         """Slope and intercept that turn the view's margin into calibrated log odds."""
@@ -145,7 +156,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str, text_col:
 
     good, bad = counts[1.0, True], counts[0.0, True]
     model = QualityModel(features, text, metadata, scale(text), scale(metadata), float(np.log(good / bad)))
-    seen.unpersist()
+    known.unpersist()
+    pool.unpersist()
     return model
 
 

@@ -58,6 +58,23 @@ def test_quality_is_right_on_held_out_documents(labelled):
     assert sum(r.accepted == (r.id % 5 != 0) for r in unseen) >= 0.97 * len(unseen)
 
 
+def test_every_source_of_a_large_table_counts_for_quality(spark):
+    """Made-up documents: 100 small sources without labels hold only rows of symbols."""
+    def varied():
+        return " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(20)) + "."
+
+    rows = [(i, varied(), "mostly bad" if i % 10 == 0 or i % 50 == 1 else f"s{i % 3}") for i in range(12000)]
+    rows = [(i, " ".join(w + "%%%" for w in text.split()) if i % 5 == 0 else text, source) for i, text, source in rows]
+    rows += [(20000 + i, " ".join(w + "%%%" for w in varied().split()), f"small{i % 100}") for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    known = documents.where("doc_id < 1000").select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("good"))
+    model = quality.fit_quality(documents, known, "doc_id", "text", "source", "lang", "good")
+    same = [(i, rows[2][1], f"small{i}") for i in range(100)] + [(100, rows[2][1], "never seen")]
+    probes = spark.createDataFrame(same, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    found = {r.id: r.quality for r in quality.score_documents(probes, "doc_id", "text", "source", "lang", model).collect()}
+    assert all(found[i] < found[100] - 1e-9 for i in range(100))
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     other = ["schnell", "wachsen", "dreizehn", "zwischen"]
     rows = [(i, prose() if i % 2 else " ".join(rng.choice(other) for _ in range(40)), "aa" if i % 2 else "bb") for i in range(60)]
