@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _dynamic_overwrite(spark: SparkSession) -> None:
@@ -49,6 +50,36 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
+def _detached(spark: SparkSession, table: str) -> DataFrame:
+    """A stored table as a DataFrame that outlives its definition, which is dropped; the files stay."""
+    stored = spark.table(table)
+    stored.schema  # resolved now, while the definition exists
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` at ``path`` in ``buckets`` hash buckets of ``keys``, each one sorted file, and
+    return it as stored. Joins and groupings on the keys then read bucket by bucket, unshuffled."""
+    table = f"bucketed_{uuid.uuid4().hex}"
+    (
+        df.repartition(buckets, *keys).write.format("parquet").mode("overwrite")
+        .bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(table)
+    )
+    return _detached(df.sparkSession, table)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], buckets: int) -> DataFrame:
+    """What ``write_bucketed`` stored at ``path``, also in a later session. Only a table
+    definition tells Spark of the buckets, so one is made for the time it takes to read it."""
+    table = f"bucketed_{uuid.uuid4().hex}"
+    names = ", ".join(f"`{key}`" for key in keys)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+              f"CLUSTERED BY ({names}) SORTED BY ({names}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return _detached(spark, table)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder lineage is cut in: the one ``spark.checkpoint.dir`` names, else
     one under the warehouse, which driver and executors share as well."""
