@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    byte_bpe, embedding_dedup, language_id, licences, packing, quality, simhash, token_counts, toxicity, vector_search,
+    byte_bpe, embedding_dedup, language_id, licences, line_dedup, manifest, packing, quality, simhash, token_counts, toxicity, vector_search,
 )
 from riskloom.llm.batches import map_batches
 from riskloom.llm.tokens import tokenizer_file
+from riskloom.sources.sinks import cut_lineage
 from riskloom.sources.tables import read_table
 
 
@@ -91,6 +92,29 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, root, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
 
 
+def common_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that three or more documents share."""
+    kept = line_dedup.drop_common_lines(read_table(spark, root, "documents"), "doc_id", "text", min_length=20, min_docs=3)
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' Merkle manifest, with a proof for every row and what it gives for tampered rows.
+
+    Rows whose ID's checksum 7 divides are tampered with: they claim one character more."""
+    def leaf(n_chars):
+        return manifest.leaf_digest(*map(F.col, ["doc_id", "source", "lang"]), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = cut_lineage(read_table(spark, root, "documents").select(
+        "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(tampered, leaf(F.col("n_chars") + 1)).alias("claim")))
+    built = manifest.build_manifest(leaves.withColumn("claim", F.coalesce("claim", "leaf")), "lang", "doc_id", "leaf")
+    return manifest.prove(built, "doc_id", "claim").select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", F.lit(built.root).alias("root"),
+        F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.lit(built.root)).alias("verified"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest other vectors, by inner product, of every hundredth vector."""
     vectors = vector_search.whole_vectors(read_table(spark, root, "embeddings"), "vec_id", "embedding")
