@@ -37,6 +37,7 @@ class ByteBpe:
         self.trie = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.trie.add_word(token, rank)
+        self.reach = max(map(len, self.ranks))
         self.shorter = Memo(self._shorter)
         self.edges = Memo(self._edges)
         self.compatible = Memo(self._compatible, limit=1_000_000)
@@ -95,14 +96,14 @@ class ByteBpe:
         if text in self.ranks:
             return (self.ranks[text],)
         found: list[int] = []
-        at, token, dead, length = 0, self._longest(text), set(), self.length
+        at, token, dead, length = 0, self._longest(text[:self.reach]), set(), self.length
         while True:
             end = at + length[token]
             if end not in dead and (not found or self.compatible[found[-1], token]):
                 found.append(token)
                 if end == len(text):
                     return tuple(found)
-                at, token = end, self._longest(text[end:])
+                at, token = end, self._longest(text[end:end + self.reach])
                 continue
             token = self.shorter[token]
             while token is None:  # nothing fits here: take back the token before and shorten it

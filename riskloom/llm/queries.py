@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    byte_bpe, embedding_dedup, language_id, licences, line_dedup, manifest, packing, quality, simhash, token_counts, toxicity, vector_search,
+    alignment, byte_bpe, embedding_dedup, language_id, licences, line_dedup, manifest, packing, quality, simhash, token_counts, toxicity, vector_search,
 )
 from riskloom.llm.batches import map_batches
 from riskloom.llm.tokens import tokenizer_file
@@ -92,6 +92,14 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, root, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
 
 
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs are."""
+    aligned = alignment.align_corpus(read_table(spark, root, "documents"), "doc_id", "text",
+                                     tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best",
+                          "count_sum", "groups_sha256")
+
+
 def common_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that three or more documents share."""
     kept = line_dedup.drop_common_lines(read_table(spark, root, "documents"), "doc_id", "text", min_length=20, min_docs=3)

@@ -19,17 +19,31 @@ SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
 
 class Memo(dict):
-    """Remembers ``compute(key)``; starts over at ``limit`` keys, which bounds a worker's memory."""
+    """Remembers ``compute(key)`` within bounds that hold for any text.
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    Keys are kept in two generations of up to ``limit`` each. When the younger one is full it
+    replaces the older, so keys still in use survive. Strings over ``longest`` characters, such as
+    paragraphs without spaces, hardly come again and aren't remembered."""
+
+    def __init__(self, compute: Callable, limit: int = 300_000, longest: int = 64):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
+        self.older: dict = {}
 
     def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self.remember(key, value)
+        return value
+
+    def remember(self, key, value) -> None:
+        if isinstance(key, str) and len(key) > self.longest:
+            return
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
-        return value
+        self[key] = value
 
 
 def spaced_words(text: str) -> tuple[str, list[str]] | None:
