@@ -31,10 +31,13 @@ def physical_row_key() -> Column:
     return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
 
+def row_key(df: DataFrame) -> Column:
+    """A key that tells every row of ``df`` apart: that of the physical row, or its place if ``df`` isn't read from files."""
+    return physical_row_key() if _has_metadata(df) else F.monotonically_increasing_id()
+
+
 def with_copy_key(df: DataFrame) -> DataFrame:
-    if "_metadata" in df.columns or _has_metadata(df):
-        return df.withColumn("copy_key", physical_row_key())
-    return df.withColumn("copy_key", F.monotonically_increasing_id())
+    return df.withColumn("copy_key", row_key(df))
 
 
 def _has_metadata(df: DataFrame) -> bool:
