@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +24,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from riskloom.llm.batches import map_batches
-from riskloom.llm.tokens import SPACE_IN_RUN, Memo, byte_alphabet
+from riskloom.llm.tokens import SPACE_IN_RUN, SPLIT, Memo, byte_alphabet, settled
 from riskloom.sources.sinks import cut_lineage, work_folder, write_table
 
 NOT_ALIGNED = ("", 0, 0, b"")
+TEXTS_AT_ONCE = 100  # their words are aligned together, which bounds a worker's memory
 
 
 def last_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,17 +74,30 @@ class Aligner:
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
         self.length_a, self.length_b = (np.array(list(map(len, side)), dtype=np.int64) for side in (self.bytes_a, self.bytes_b))
-        self.words = Memo(lambda word: self.align([word])[0], limit=200_000)
+        self.alphabet = byte_alphabet()
+        self.pieces = Memo(self._piece)
+        self.new: dict = {}
+        self.words = Memo(lambda word: self.new.get(word) or self.align([word])[0], limit=200_000)
+
+    def _piece(self, piece: str) -> list[int]:
+        return [t.id for t in self.a.model.tokenize(piece.encode().decode("latin-1").translate(self.alphabet))]
+
+    def _ids(self, word: str) -> list[int]:
+        """A's tokens of a space and the word."""
+        if not settled(word):
+            return self.a.encode(f" {word}", add_special_tokens=False).ids
+        return list(chain.from_iterable(map(self.pieces.__getitem__, SPLIT.findall(f" {word}"))))
 
     def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """IDs on both sides; none for a word whose tokens don't give back a space and the word."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        for i, word in enumerate(words):
-            text = f" {word}".encode()
-            if b"".join(map(self.bytes_a.__getitem__, a[i])) != text or b"".join(map(self.bytes_b.__getitem__, b[i])) != text:
-                a[i] = b[i] = []
-        return a, b
+        found = list(map(self._ids, words)), self.b.encode(words, num_threads=1)
+        for side, known in zip(found, (self.bytes_a, self.bytes_b)):
+            if b"".join(map(known.__getitem__, chain.from_iterable(side))) == "".join(f" {word}" for word in words).encode():
+                continue  # a tokenizer changes characters where they stand, so no two changes cancel out
+            for i, word in enumerate(words):
+                if b"".join(map(known.__getitem__, side[i])) != f" {word}".encode():
+                    found[0][i] = found[1][i] = []
+        return found
 
     def align(self, words: list[str]) -> list[tuple[str, int, int, bytes]]:
         """Per word: its groups as text, tokens of A and of B, and the linked pairs (A << 32 | B,
@@ -108,13 +123,11 @@ class Aligner:
     def align_texts(self, texts: list[str | None]) -> list[tuple[str, int, int, bytes]]:
         """As ``align``, for whole texts; null and empty ones are NOT_ALIGNED."""
         parts = list(map(independent_words, texts))
-        new = list({word for words in parts for word in words} - self.words.keys() - self.words.older.keys())
-        known = dict(zip(new, self.align(new)))
-        for word, aligned in known.items():
-            self.words.remember(word, aligned)
+        new = [word for word in set(chain.from_iterable(parts)) if word not in self.words and word not in self.words.older]
+        self.new = dict(zip(new, self.align(new)))
         result = []
         for words in parts:
-            aligned = [known.get(word) or self.words[word] for word in words]
+            aligned = list(map(self.words.__getitem__, words))
             if not aligned or NOT_ALIGNED in aligned:
                 result.append(NOT_ALIGNED)
             else:
@@ -141,11 +154,12 @@ def align_tokens(df: DataFrame, id_col: str, text_col: str, path_a: str, path_b:
         aligner = _aligner(definition, model)
 
         def convert(batch: pa.RecordBatch) -> dict:
-            texts = aligner.align_texts(batch.column("text").to_pylist())
-            distinct = [np.unique(np.frombuffer(pairs, dtype=np.int64), return_counts=True) for *_, pairs in texts]
-            return {"id": batch.column("id"), "n_a": [t[1] for t in texts], "n_b": [t[2] for t in texts],
-                    "groups_sha256": [sha256(t[0].encode()).hexdigest() if t[1] else "" for t in texts],
-                    "pairs": [pairs for pairs, _ in distinct], "times": [times for _, times in distinct]}
+            rows = []
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                for groups, in_a, in_b, pairs in aligner.align_texts(batch.column("text").slice(at, TEXTS_AT_ONCE).to_pylist()):
+                    digest = sha256(groups.encode()).hexdigest() if in_a else ""
+                    rows.append((in_a, in_b, digest, *np.unique(np.frombuffer(pairs, dtype=np.int64), return_counts=True)))
+            return {"id": batch.column("id")} | dict(zip(["n_a", "n_b", "groups_sha256", "pairs", "times"], zip(*rows) if rows else [[]] * 5))
         return convert
 
     aligned = map_batches(df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), start,
