@@ -2,14 +2,16 @@
 
 Documents are cut into pieces no longer than a sequence, and each partition packs its
 pieces by best-fit decreasing. Lower bounds from dual-feasible functions tell whether the
-partition can do no better. Where they leave a gap, the pieces of sequences that aren't
-full are exchanged between such partitions, and packed again.
+partition can do no better. The pieces of sequences that aren't full are exchanged between
+partitions and packed again, and with them more of those where the bound leaves a gap.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 import zlib
+from array import array
 from functools import lru_cache
 from math import ceil
 from pathlib import Path
@@ -27,30 +29,34 @@ from riskloom.sources.sinks import cut_lineage
 
 # How the lower-casing word vocabulary cuts a text; white space is dropped.
 WORD_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The same for lower-case ASCII text, where it is faster.
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
-    """Token IDs as bytes (little-endian, 32 bits each), remembered per space-separated string."""
+    """Token IDs as bytes (little-endian, 32 bits each), remembered per word."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.alphabet = byte_alphabet()
-        self.strings, self.words = Memo(self._string), Memo(self._word)
+        self.words = Memo(self._word)
 
     def _word(self, word: str) -> bytes:
         written = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.alphabet)
-        return np.array([t.id for t in self.model.tokenize(written)], dtype="<u4").tobytes()
-
-    def _string(self, text: str) -> bytes:
-        if "<|" in text or not settled(text):  # may hold a special token, which isn't cut
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        # The vocabulary lower-cases each letter by itself, so a final sigma gets no form of its own.
-        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return b"".join(map(self.words.__getitem__, WORD_SPLIT.findall(text)))
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.strings.__getitem__, (text or "").split(" ")))
+        if not text:
+            return b""
+        if "<|" in text or not settled(text):  # may hold a special token, which isn't cut
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if text.isascii():
+            words = ASCII_SPLIT.findall(text.lower())
+        else:
+            # The vocabulary lower-cases each letter by itself, so a final sigma gets no form of its own.
+            words = WORD_SPLIT.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
@@ -130,18 +136,29 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
+def to_exchange(sequence: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Which pieces of a packed partition others may have use for: those of sequences that aren't full.
+
+    A partition that needs more sequences than its bound adds as many full ones, those packed last,
+    whose short pieces fit best elsewhere."""
+    unfilled = np.bincount(sequence, weights=lengths) < capacity
+    if len(unfilled) > fewest_sequences(lengths, capacity):
+        unfilled[np.flatnonzero(~unfilled)[-unfilled.sum():]] = True
+    return unfilled[sequence]
+
+
 def pack(pieces: DataFrame, capacity: int, partition_rows: int = 20_000, rounds: int = 4) -> DataFrame:
     """Every row of ``token_pieces``, of 1 to ``capacity`` tokens, with its place: adds ``sequence_id, offset``.
 
-    Partitions hold about ``partition_rows`` pieces. A partition whose sequences are as few
-    as its bound keeps them all; otherwise it keeps the full ones and gives the pieces of
-    the others to the next round, which deals them out anew. The last round keeps all."""
+    Partitions hold about ``partition_rows`` pieces. Each keeps its full sequences and gives what
+    :func:`to_exchange` names to the next round, which deals it out anew. A round with a single
+    partition, or the last of ``rounds``, keeps all. ``pieces`` must be stored or checkpointed."""
     placed, left, names = None, pieces, pieces.columns
     for number in range(rounds):
         parts = ceil(left.count() / partition_rows)
         if not parts:
             break
-        last = number == rounds - 1 or (number > 0 and parts == 1)
+        last = number == rounds - 1 or parts == 1
 
         def convert(table: pa.Table, bounds: np.ndarray, number=number, last=last) -> dict:
             lengths, part = table.column("length").to_numpy(), table.column("part").to_numpy()
@@ -149,13 +166,14 @@ def pack(pieces: DataFrame, capacity: int, partition_rows: int = 20_000, rounds:
             kept = np.ones(len(lengths), dtype=bool)
             for a, b in zip(bounds[:-1], bounds[1:]):
                 own, offset[a:b] = best_fit_decreasing(lengths[a:b], capacity)
-                if not last and own.max() + 1 > fewest_sequences(lengths[a:b], capacity):
-                    kept[a:b] = (np.bincount(own, weights=lengths[a:b]) == capacity)[own]
+                kept[a:b] = last | ~to_exchange(own, lengths[a:b], capacity)
                 sequence[a:b] = own + ((number << 56) | (int(part[a]) << 28))
             own_columns = {name: table.column(name).combine_chunks() for name in names}
             return own_columns | {"sequence_id": sequence, "offset": offset, "kept": kept}
 
-        dealt = left.withColumn("part", F.pmod(F.xxhash64("id", "piece", F.lit(number)), F.lit(parts)).cast("int"))
+        # Dealt by place in the stored table: IDs may be missing or repeated.
+        place = F.xxhash64(F.monotonically_increasing_id(), F.lit(number))
+        dealt = left.withColumn("part", F.pmod(place, F.lit(parts)).cast("int"))
         packed = cut_lineage(map_sorted_groups(
             dealt, ["part"], ["id", "piece"], convert, f"{PIECES}, sequence_id long, offset long, kept boolean"))
         done = packed.where("kept").drop("kept")

@@ -34,16 +34,13 @@ class Memo(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        self.remember(key, value)
-        return value
-
-    def remember(self, key, value) -> None:
-        if isinstance(key, str) and len(key) > self.longest:
-            return
+            if isinstance(key, str) and len(key) > self.longest:
+                return value
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
         self[key] = value
+        return value
 
 
 def spaced_words(text: str) -> tuple[str, list[str]] | None:
