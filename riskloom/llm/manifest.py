@@ -142,11 +142,14 @@ class Manifest:
     root: str | None
 
 
-def build_manifest(leaves: DataFrame, group_col: str, order_col: str, digest_col: str) -> Manifest:
-    """Trees over ``leaves``: one per value of ``group_col``, null being a value, in order of
-    ``order_col``. Nulls come first, texts are ordered by their bytes, and rows that are equal
-    in ``order_col`` by digest."""
-    nodes = cut_lineage(ranked(leaves.withColumnRenamed(digest_col, "digest"), group_col, [order_col, "digest"]))
+def build_manifest(leaves: DataFrame, id_col: str, group_col: str, digest_col: str, claim_col: str | None = None) -> Manifest:
+    """Trees over ``leaves``: one per value of ``group_col``, null being a value, in order of ``id_col``.
+
+    Nulls come first, texts are ordered by their bytes, and rows with the same ID by digest.
+    ``claim_col`` holds the digest that someone claims for the row, by default its own."""
+    leaves = leaves.select(F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("group"), F.col(digest_col).alias("digest"),
+                           F.col(claim_col or digest_col).alias("claim"))
+    nodes = cut_lineage(ranked(leaves, "group", ["id", "digest"]))
     lower, tops = _grow(nodes)
     subroots = cut_lineage(ranked(tops.select(F.lit(0).alias("all"), F.col("tree").alias("of_tree"), "digest"), "all", ["of_tree"]))
     upper, root = _grow(subroots)
@@ -154,11 +157,11 @@ def build_manifest(leaves: DataFrame, group_col: str, order_col: str, digest_col
     return Manifest(nodes, lower, upper, subroots, found["digest"] if found else None)
 
 
-def prove(manifest: Manifest, id_col: str, claim_col: str) -> DataFrame:
+def prove(manifest: Manifest) -> DataFrame:
     """``id, leaf, subroot, proof, folded_root`` for every leaf.
 
     ``proof`` holds the nodes beside its way up to the root, and ``folded_root`` is where they
-    lead from ``claim_col``, the digest that someone claims for the row: to the root if it is true."""
+    lead from the digest that is claimed for the row: to the root if the claim is true."""
     reached = manifest.upper[-1].select("tree", "rank", "digest", F.array().cast("array<string>").alias("path"))
     for records in reversed(manifest.upper):
         reached = _descend(reached, records)
@@ -185,8 +188,7 @@ def prove(manifest: Manifest, id_col: str, claim_col: str) -> DataFrame:
         return dict(zip(["id", "leaf", "subroot", "proof", "folded_root"], zip(*rows) if rows else [[]] * 5))
 
     requests = manifest.leaves.select(
-        "tree", F.shiftright("rank", DIGITS).alias("block"), "rank", "size", F.col(id_col).cast("long").alias("id"),
-        F.col(claim_col).alias("claim"))
+        "tree", F.shiftright("rank", DIGITS).alias("block"), "rank", "size", "id", "claim")
     records = last.select("tree", F.col("rank").alias("block"), F.lit(-1).cast("long").alias("rank"), "height", "children", "path",
                           "subroot", "place", "trees")
     return map_sorted_groups(requests.unionByName(records, allowMissingColumns=True), ["tree", "block"], ["rank"], convert,

@@ -116,8 +116,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
     leaves = cut_lineage(read_table(spark, root, "documents").select(
         "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(tampered, leaf(F.col("n_chars") + 1)).alias("claim")))
-    built = manifest.build_manifest(leaves.withColumn("claim", F.coalesce("claim", "leaf")), "lang", "doc_id", "leaf")
-    return manifest.prove(built, "doc_id", "claim").select(
+    built = manifest.build_manifest(leaves.withColumn("claim", F.coalesce("claim", "leaf")), "doc_id", "lang", "leaf", "claim")
+    return manifest.prove(built).select(
         F.col("id").alias("doc_id"), "leaf", "subroot", F.lit(built.root).alias("root"),
         F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.lit(built.root)).alias("verified"))

@@ -88,11 +88,12 @@ def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, steps: int = 600, ridg
 
 
 def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                 per_class: int = 4000, terms: int = 500, grades: int = 3, seed: int = 42) -> SeverityModel | None:
+                 per_class: int = 4000, grades: int = 3, seed: int = 42) -> SeverityModel | None:
     """Learn term weights and thresholds from flagged documents.
 
     Fits on about ``per_class`` documents of each class, one per group of near copies.
-    Features are the up to ``terms`` terms that mark flagged texts most reliably. Labels
+    Features are all terms that mark flagged texts beyond what chance does to any of the
+    vocabulary's terms; how rare a term is matters only through that. Labels
     only flag toxic texts, so their severity, 1 to ``grades``, follows from how often they
     use such terms, in equal shares. Returns None when labelled texts of both classes or
     such terms are missing."""
@@ -122,12 +123,17 @@ def fit_severity(documents: DataFrame, labels: DataFrame, id_col: str, text_col:
     # Lift of a term among flagged texts, shrunk by one standard error so that rare terms don't win by chance.
     rate = [(F.col(c) + 0.5) / (totals[i] + 1) for i, c in enumerate(("harmless", "flagged"))]
     lift = F.log(rate[1] / rate[0]) - F.sqrt(1 / (F.col("flagged") + 0.5) + 1 / (F.col("harmless") + 0.5))
-    marks = (
+    terms = cut_lineage(
         counted.select("label", F.explode(F.map_keys("uses")).alias("term"))
         .groupBy("term").agg(F.sum("label").alias("flagged"), F.sum(1 - F.col("label")).alias("harmless"))
-        .where(F.col("flagged") >= max(3, totals[1] // 200))
-        .withColumn("lift", lift).where("lift > 1").orderBy(F.desc("lift"), "term").limit(terms)
     )
+    # The log likelihood ratio of the term's split over the classes against the classes' own
+    # split; chance takes one of n terms beyond log(n) about once.
+    share = totals[1] / (totals[0] + totals[1])
+    uses = F.col("flagged") + F.col("harmless")
+    surprise = sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (uses * part))).otherwise(0.0)
+                   for c, part in (("flagged", share), ("harmless", 1 - share)))
+    marks = terms.where(surprise > log(max(terms.count(), 1))).withColumn("lift", lift).where("lift > 1").orderBy(F.desc("lift"), "term")
     vocabulary = [r["term"] for r in marks.select("term").collect()]
     if not vocabulary:
         return None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from heapq import nsmallest
 from itertools import repeat
 
 import xxhash
@@ -31,10 +32,12 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, per_class: i
 
 
 def copy_signature(text: str) -> int:
-    """Smallest hash over the text's three-word shingles, which near copies mostly share.
+    """A number made of the text's four smallest hashes of three-word shingles.
 
+    Near copies mostly share all four, texts with only a header or footer in common hardly ever.
     Keeping one text per signature and class stops a text copied many times from
     teaching a classifier its own words."""
     words = text.encode().split()
     shingles = map(b" ".join, zip(words, words[1:], words[2:])) if len(words) > 2 else [b" ".join(words)]
-    return min(map(xxhash.xxh64_intdigest, shingles, repeat(7))) >> 1
+    smallest = nsmallest(4, set(map(xxhash.xxh64_intdigest, shingles, repeat(7))))
+    return xxhash.xxh64_intdigest(repr(smallest)) >> 1

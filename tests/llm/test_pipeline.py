@@ -49,3 +49,16 @@ def test_stages_take_empty_tables_and_keep_the_columns(spark, corpus):
         result = stage(spark, documents.limit(0), corpus)
         assert result.columns == documents.columns and result.count() == 0
     assert corpus_pipeline.pack_sequences(spark, documents.limit(0), corpus).count() == 0
+
+
+def test_rows_without_id_stay_and_repeated_rows_become_one(spark, corpus, tmp_path):
+    documents = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 400")
+    good = documents.where("doc_id in (1, 2, 3)")
+    unnamed = documents.where("doc_id = 7").withColumn("doc_id", F.lit(None).cast("long"))
+    documents.where("doc_id not in (1, 7)").unionByName(good).unionByName(good).unionByName(unnamed).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, corpus).write.parquet(str(tmp_path / f"{number}"))
+        docs = spark.read.parquet(str(tmp_path / f"{number}"))
+    ids = [r.doc_id for r in docs.select("doc_id").collect()]
+    assert ids.count(None) == 1 and all(ids.count(i) == 1 for i in (1, 2, 3))
