@@ -11,31 +11,44 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import packing, quality, simhash, toxicity
 from riskloom.llm.tokens import tokenizer_file
-from riskloom.sources.sinks import cut_lineage
-from riskloom.sources.tables import read_table
+from riskloom.sources.sinks import work_folder, write_table
+from riskloom.sources.tables import read_table, row_key
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document is in ``ids`` (column ``id``), with their own columns."""
-    return docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of its own for every row, as IDs may be missing or repeated, and the key's name."""
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, row_key(docs)), name
+
+
+def _kept(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is in ``kept`` (column ``id``), with their own columns."""
+    return docs.join(kept.select(F.col("id").alias(key)), key, "left_semi").drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the severity model doesn't call toxic."""
     model = toxicity.fit_severity(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
-    return _kept(docs, toxicity.grade_documents(docs, "doc_id", "text", model).where("not toxic").select("id"))
+    docs, key = _keyed(docs)
+    return _kept(docs, key, toxicity.grade_documents(docs, key, "text", model).where("not toxic"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained quality model accepts."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "source", "lang", "quality")
-    return _kept(docs, quality.score_documents(docs, "doc_id", "text", "source", "lang", model).where("accepted").select("id"))
+    docs, key = _keyed(docs)
+    return _kept(docs, key, quality.score_documents(docs, key, "text", "source", "lang", model).where("accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest ID of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, budget=2)
-    return _kept(docs, groups.where("id = component_id").select("id"))
+    """One document of each group of near-duplicates: the one with the smallest ID, if any has one."""
+    docs, key = _keyed(docs)
+    groups = simhash.near_duplicates(docs, key, "text", shingle=3, budget=2).select("id", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("id"))
+    first = docs.select(F.col(key).alias("id"), order.alias("order")).join(groups, "id").groupBy("component_id").agg(F.min("order").alias("first"))
+    return _kept(docs, key, first.select("first.id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +67,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, each result written out before the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    for name, stage in STAGES:
+        write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
