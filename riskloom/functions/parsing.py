@@ -15,11 +15,19 @@ _NUMBER_PATTERN = (
 # Wall-clock text: a date, an optional time after a space or T with an optional
 # fraction, and an optional trailing offset or Z that is dropped, not applied.
 _WALL_CLOCK_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)?)"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?)"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether the whole text is one JSON value. Parsers stop at the end of the first value, so the
+    text is put before its own hash in a list: only a whole value leaves the hash in second place."""
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(listed, "$[1]", "long") == mark, F.lit(False))
+
+
 def parse_double(text: Column) -> Column:
     """Text to double; empty, junk and NaN text become null, infinities stay."""
     parsed = F.when(text.rlike(_NUMBER_PATTERN), text.try_cast(T.DoubleType()))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.parsing import parse_number
+from riskloom.functions.parsing import is_one_json_value, parse_number
 from riskloom.schema import (
     DEFAULT_SOURCE,
     ENVELOPE_FIELDS,
@@ -35,6 +35,7 @@ from riskloom.schema import (
     RAW_COLUMNS,
     SILVER_COLUMNS,
 )
+from riskloom.sources.sinks import store
 
 # Source ranks: stored Silver first, then history, then stream lines.
 RANK_STORED = -1
@@ -98,9 +99,7 @@ def flatten_envelopes(lines: DataFrame, body: str = "body") -> DataFrame:
     (cut off, or with text after it) gives nulls throughout; envelope fields
     win over payload fields of the same name."""
     received = lines.where(~F.coalesce(F.col(body).rlike(r"^\s*$"), F.lit(True)))
-    # Parsers stop at the end of the first value; within brackets they must read on to the end.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    one_object = F.col(body).rlike(r"^\s*\{") & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    one_object = F.col(body).rlike(r"^\s*\{") & is_one_json_value(F.col(body))
     # A parsed number loses its spelling, so bare ones are quoted first.
     as_text = F.when(F.col(body).rlike(r'":\s*-?[0-9]'), F.regexp_replace(body, BARE_NUMBER, '$1"$2"')).otherwise(F.col(body))
     with_env = received.withColumn("_env", F.when(one_object, F.from_json(as_text, ENVELOPE_SCHEMA)))
@@ -292,4 +291,6 @@ def run_metrics(rows: DataFrame, run_time: Column, paths: list[str] | None = Non
 
 
 def run_gate(prepared: DataFrame, run_time: Column, stored_ids: DataFrame | None = None) -> GateResult:
-    return GateResult(deduplicate(classify(prepared), stored_ids), run_time)
+    """Gate all rows. They are parsed and checked once, and stored: finding the first row of an
+    ID and marking the others would otherwise read and parse every row again."""
+    return GateResult(deduplicate(store(classify(prepared)), stored_ids), run_time)

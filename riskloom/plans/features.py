@@ -67,7 +67,7 @@ def seeded_sample(spark: SparkSession, root: str, n: int = 100_000, seed: int =
 
 # ---- reference SQL (DuckDB) ----
 
-_WALL = r"'^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?))?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$'"
+_WALL = r"'^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?))?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$'"
 
 
 def _sql_wall_clock(expr: str) -> str:

@@ -97,6 +97,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and return it as stored. What follows reads
+    only the columns it needs, where a checkpoint is read whole."""
+    path = work_folder(df.sparkSession, "stored")
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder, so later actions read
     it back instead of recomputing its plan, also after executors are lost."""
