@@ -41,6 +41,13 @@ SILVER_COLUMNS = [
     "is_fraud", "merch_zipcode", "event_time", "ingestion_time", "source",
 ]
 
+
+def silver_fields() -> list[str]:
+    """Silver's columns as DDL."""
+    types = {name: data_type.simpleString() for name, data_type in NUMERIC_COLUMNS.items()} | {"ingestion_time": "timestamp"}
+    return [f"`{name}` {types.get(name, 'string')}" for name in SILVER_COLUMNS]
+
+
 # Gate rules in precedence order; a row gets the reason of the first it fails.
 QUARANTINE_REASONS = [
     "missing_event_id",
