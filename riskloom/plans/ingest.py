@@ -17,7 +17,7 @@ from riskloom.operators import envelope as env
 from riskloom.operators import gate
 from riskloom.schema import INGEST_BATCH, INGEST_STREAM
 from riskloom.sources import sinks
-from riskloom.sources.tables import event_log, history_rows, read_landed_jsonl, silver_scan, with_copy_key
+from riskloom.sources.tables import event_log, history_rows, read_history_csv, read_landed_jsonl, silver_scan, with_copy_key
 
 
 def run_time_now() -> Column:
@@ -193,6 +193,16 @@ def history_to_silver(spark: SparkSession, root: str, lake: str, limit: int | No
     return store_side(history_gate(spark, root, run_time, limit), lake, INGEST_BATCH)
 
 
+def history_files_to_silver(spark: SparkSession, files: str, lake: str, run_time: Column | None = None) -> DataFrame:
+    """Gate the history export from its CSV files; writes the same as ``history_to_silver``.
+
+    Rows arrive in the order of the files' index column. Equal rows under one index are copies,
+    and the gate stores rows before it picks one, so how the files are split makes no difference."""
+    run_time = run_time if run_time is not None else run_time_now()
+    prepared = gate.prepare_history(read_history_csv(spark, files), run_time)
+    return store_side(gate.run_gate(prepared, run_time), lake, INGEST_BATCH)
+
+
 def stream_to_silver(spark: SparkSession, root: str, lake: str, run_time: Column | None = None) -> DataFrame:
     """Gate the landed events against the history IDs already in Silver; replaces Silver's
     streaming partition, so that a rerun gives the same rows, and writes one audit row."""

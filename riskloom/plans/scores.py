@@ -17,6 +17,7 @@ from riskloom.schema import (
     DEFAULT_THRESHOLD,
     FEATURES,
 )
+from riskloom.sources.sinks import work_folder, write_bucketed
 from riskloom.sources.tables import read_table
 
 SCORE_COLUMNS = ["score_id", "event_id", "trans_num", "model_run_id", "model_version",
@@ -204,18 +205,27 @@ def score_reconcile(spark: SparkSession, root: str, run_a: str = DEFAULT_SCORE_R
     )
 
 
+def by_event(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in buckets of ``event_id``: tables stored this way are joined on it without a shuffle."""
+    spark = rows.sparkSession
+    return write_bucketed(rows, work_folder(spark, "by_event"), ["event_id"], int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def matched_events(silver_rows: DataFrame, gold: DataFrame) -> DataFrame:
+    """Counts of the one-to-one join of Silver and Gold on ``event_id``, and of what it leaves on each side."""
+    sides = silver_rows.select("event_id", F.lit(True).alias("_s")).join(
+        gold.select("event_id", F.lit(True).alias("_g")), "event_id", "full_outer")
+    in_silver, in_gold = F.col("_s").isNotNull(), F.col("_g").isNotNull()
+    return sides.agg(
+        F.count_if(in_silver).alias("silver_rows"), F.count_if(in_gold).alias("gold_rows"),
+        F.count_if(in_silver & in_gold).alias("matched"), F.count_if(~in_silver).alias("gold_only"),
+        F.count_if(~in_gold).alias("silver_only"))
+
+
 def silver_gold_join(spark: SparkSession, root: str, run: str = DEFAULT_SCORE_RUN) -> DataFrame:
     """Matched and unmatched counts of the one-to-one Silver/Gold join on event ID."""
-    gold = run_scores(spark, root, run, valid_only=False).select("event_id", F.lit(True).alias("_g"))
-    base = silver(spark, root).select("event_id", F.lit(True).alias("_s"))
-    joined = base.join(gold, "event_id", "full_outer")
-    return joined.agg(
-        F.count_if(F.col("_s").isNotNull()).alias("silver_rows"),
-        F.count_if(F.col("_g").isNotNull()).alias("gold_rows"),
-        F.count_if(F.col("_s").isNotNull() & F.col("_g").isNotNull()).alias("matched"),
-        F.count_if(F.col("_s").isNull()).alias("gold_only"),
-        F.count_if(F.col("_g").isNull()).alias("silver_only"),
-    )
+    gold = run_scores(spark, root, run, valid_only=False).select("event_id", "fraud_probability")
+    return matched_events(by_event(silver(spark, root).select("event_id")), by_event(gold))
 
 
 SILVER_REQUIRED = ["event_id", "event_time", "dob", "amt", "city_pop", "lat", "long", "merch_lat", "merch_long", "trans_num"]

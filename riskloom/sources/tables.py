@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,24 +55,24 @@ def history_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read history CSV files with every cell as text.
-
-    The unnamed index column (``_c0``, ``Unnamed: 0`` or an empty header)
-    becomes ``row_index``; columns not in the raw contract pass through."""
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
-    index_names = [c for c in df.columns if c in ("_c0", "Unnamed: 0", "")]
-    if index_names:
-        df = df.withColumn("row_index", F.col(f"`{index_names[0]}`").try_cast(T.LongType())).drop(*index_names)
-    for name in RAW_COLUMNS:
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast(T.StringType()))
-    return with_copy_key(df)
+    """History rows from the CSV files under ``path``, every cell as text; fail when there is no file.
+
+    The unnamed index column (``_c0``, ``Unnamed: 0`` or an empty header) becomes ``row_index``,
+    which orders the rows however they are spread over files; columns not in the raw contract
+    pass through. Cells come back as they were written, but an empty one is null."""
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', recursiveFileLookup=True)
+    try:
+        df = reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no history file under {path}") from error
+        raise
+    index = next((name for name in df.columns if name in ("_c0", "Unnamed: 0", "")), None)
+    if index is None:
+        raise ValueError(f"history files under {path} have no unnamed index column")
+    cells = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in df.columns if name != index]
+    missing = [F.lit(None).cast("string").alias(name) for name in RAW_COLUMNS if name not in df.columns]
+    return df.select(F.col(f"`{index}`").try_cast(T.LongType()).alias("row_index"), *cells, *missing)
 
 
 def event_log(spark: SparkSession, root: str) -> DataFrame:
