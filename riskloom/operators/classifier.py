@@ -1,7 +1,7 @@
-"""The class-weighted boosted-tree fraud classifier on MLlib, and its saved runs.
+"""The class-weighted boosted-tree fraud classifier, and its saved runs.
 
-A run is a folder holding the fitted ``PipelineModel`` (feature assembler and
-trees) under ``model/`` and a one-row JSON manifest under ``manifest/``.
+A run is a folder holding the fitted trees' nodes and their ordered features
+under ``model/`` and a one-row JSON manifest under ``manifest/``.
 Loading a run checks that both exist and that the run ID and the ordered
 feature list agree between manifest, model and the scoring contract.
 """
@@ -11,17 +11,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.boosting import BoostedTrees, fit_trees
 from riskloom.schema import FEATURES
 
-ROWS_PER_PARTITION = 500_000
-
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -33,53 +28,34 @@ class BoostingParams:
     subsample: float = 0.8
     colsample: float = 0.8
     seed: int = 42
-    max_bins: int = 32
+    max_bins: int = 64
+
 
+def fit(train: DataFrame, positive_weight: float, params: BoostingParams = BoostingParams(),
+        label: str = "is_fraud", key: str = "event_id") -> BoostedTrees:
+    """Fit the trees; fraud rows carry ``positive_weight``. ``key`` decides which rows each tree sees."""
+    return fit_trees(train, list(FEATURES), label, key, positive_weight, params.n_trees, params.max_depth,
+                     params.learning_rate, params.subsample, params.colsample, params.seed, params.max_bins)
 
-def stable_order(df: DataFrame, key: str = "event_id", rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Fix partition contents and row order by key, so that seeded row
-    sampling inside the fit cannot depend on shuffle arrival order. The number
-    of partitions follows from the number of rows."""
-    partitions = max(8, -(-df.count() // rows_per_partition))
-    return df.repartition(partitions, key).sortWithinPartitions(key)
 
+def fraud_probability(model: BoostedTrees, df: DataFrame) -> DataFrame:
+    """Add ``fraud_probability`` to ``df``, which holds the model's features, all finite."""
+    return df.withColumn("fraud_probability", model.probability())
 
-def fit(train: DataFrame, positive_weight: float, params: BoostingParams = BoostingParams(),
-        label: str = "is_fraud") -> PipelineModel:
-    """Fit assembler + boosted trees; fraud rows carry ``positive_weight``."""
-    weighted = train.withColumn(
-        "_weight", F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
-    ).withColumn("_label", F.col(label).cast("double"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="error")
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="_label", weightCol="_weight",
-        maxIter=params.n_trees, maxDepth=params.max_depth, stepSize=params.learning_rate,
-        subsamplingRate=params.subsample, featureSubsetStrategy=str(params.colsample),
-        maxBins=params.max_bins, seed=params.seed, lossType="logistic", checkpointInterval=10,
-    )
-    return Pipeline(stages=[assembler, gbt]).fit(weighted)
-
-
-def fraud_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add ``fraud_probability`` (the positive-class probability) to ``df``."""
-    scored = model.transform(df)
-    return scored.withColumn("fraud_probability", vector_to_array(F.col("probability"))[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
-
-
-def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
-    trees = model.stages[-1]
-    values = trees.featureImportances.toArray()
-    names = model.stages[0].getInputCols()
-    return [(name, float(values[i]) if i < len(values) else 0.0) for i, name in enumerate(names)]
-
-
-def importance_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
+
+def feature_importance(model: BoostedTrees) -> list[tuple[str, float]]:
+    return list(zip(model.features, model.importance()))
+
+
+def importance_frame(spark: SparkSession, model: BoostedTrees) -> DataFrame:
     return spark.createDataFrame(feature_importance(model), "feature string, importance double")
 
 
-def save_run(model: PipelineModel, manifest: DataFrame, path: str) -> None:
-    model.write().overwrite().save(os.path.join(path, "model"))
+def save_run(model: BoostedTrees, manifest: DataFrame, path: str) -> None:
+    spark = manifest.sparkSession
+    model.nodes(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "model", "nodes"))
+    features = spark.createDataFrame(list(enumerate(model.features)), "position int, feature string")
+    features.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "model", "features"))
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(path, "manifest"))
 
 
@@ -87,7 +63,7 @@ class RunContractError(ValueError):
     """A saved run is incomplete or does not match the scoring contract."""
 
 
-def load_run(spark: SparkSession, path: str, run_id: str, expected: list[str] = FEATURES) -> tuple[PipelineModel, dict]:
+def load_run(spark: SparkSession, path: str, run_id: str, expected: list[str] = FEATURES) -> tuple[BoostedTrees, dict]:
     """Load a saved run after checking files, run ID and ordered features."""
     model_path, manifest_path = os.path.join(path, "model"), os.path.join(path, "manifest")
     try:
@@ -95,7 +71,8 @@ def load_run(spark: SparkSession, path: str, run_id: str, expected: list[str] =
     except Exception as exc:
         raise RunContractError(f"run {run_id}: manifest missing under {path}") from exc
     try:
-        model = PipelineModel.load(model_path)
+        model_features = [row["feature"] for row in spark.read.parquet(os.path.join(model_path, "features")).orderBy("position").collect()]
+        model = BoostedTrees.from_nodes(model_features, spark.read.parquet(os.path.join(model_path, "nodes")))
     except Exception as exc:
         raise RunContractError(f"run {run_id}: model missing under {path}") from exc
     if manifest_row is None:
@@ -103,7 +80,6 @@ def load_run(spark: SparkSession, path: str, run_id: str, expected: list[str] =
     manifest = manifest_row.asDict(recursive=True)
     if manifest.get("run_id") != run_id:
         raise RunContractError(f"manifest run_id {manifest.get('run_id')} is not {run_id}")
-    model_features = list(model.stages[0].getInputCols())
     if list(manifest.get("features") or []) != model_features or model_features != list(expected):
         raise RunContractError(f"run {run_id}: feature order differs from the scoring contract")
     return model, manifest

@@ -10,19 +10,19 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import all_features_finite, bad_features, with_features
 from riskloom.functions.scoring import predicted_class, risk_band
 from riskloom.operators import classifier, evaluation, profiling, sampling, treeshap
+from riskloom.operators.boosting import BoostedTrees
 from riskloom.plans import ingest
 from riskloom.plans.features import silver_features
 from riskloom.plans.scores import classifier_metrics
 from riskloom.schema import ANALYSIS_THRESHOLDS, DEFAULT_THRESHOLD, FEATURES, GOLD_COLUMNS
 from riskloom.sources import sinks
-from riskloom.sources.tables import silver_scan
+from riskloom.sources.tables import silver_scan, table_state
 
 MANIFEST_SCHEMA = """
 run_id string, created_at timestamp, training_source string, evaluation_source string,
@@ -51,7 +51,7 @@ def stored_sets(spark: SparkSession, silver: str) -> DataFrame:
 
 
 def train_run(sets: DataFrame, source: str, params: classifier.BoostingParams = classifier.BoostingParams(),
-              run_id: str | None = None) -> tuple[PipelineModel, DataFrame]:
+              run_id: str | None = None) -> tuple[BoostedTrees, DataFrame]:
     """Fit on the scorable 'train' rows and evaluate on the scorable 'evaluation' rows.
 
     The weight of fraud rows comes from all rows of ``sets``. ``source`` names where
@@ -63,8 +63,8 @@ def train_run(sets: DataFrame, source: str, params: classifier.BoostingParams =
         raise ValueError("training needs fraud and non-fraud rows in both splits")
     weight = float(weights["scale_pos_weight"])
     sets = sets.where(all_features_finite())
-    train = classifier.stable_order(sets.where(F.col("split") == "train").select("event_id", "is_fraud", *FEATURES))
-    model = classifier.fit(sinks.cut_lineage(train), weight, params)
+    train = sinks.store(sets.where(F.col("split") == "train").select("event_id", "is_fraud", *FEATURES))
+    model = classifier.fit(train, weight, params)
     ranking = evaluation.ranking_metrics(
         classifier.fraud_probability(model, sets.where(F.col("split") == "evaluation"))).first()
     profiles = {row["split"]: row for row in profiling.dataset_profile(sets).collect()}
@@ -87,9 +87,14 @@ def open_run(spark: SparkSession, silver: str, runs: str, run_id: str) -> dict:
     return {"run_id": run_id, "model": model, "path": path, "silver": silver, "sets": stored_sets(spark, silver)}
 
 
+def run_key(spark: SparkSession, root: str, params: object = classifier.BoostingParams()) -> tuple:
+    """What a run for ``root``'s tables is remembered by: the session, the tables' files and the parameters."""
+    return (spark.sparkContext.applicationId, table_state(spark, root, ["card_txn_batch", "txn_event_log"]), params)
+
+
 def fitted(spark: SparkSession, root: str, params: classifier.BoostingParams = classifier.BoostingParams()) -> dict:
     """The run saved for ``root``'s tables in this session, trained and saved on first use."""
-    key = (spark.sparkContext.applicationId, root, params)
+    key = run_key(spark, root, params)
     if key not in _FITTED:
         work = sinks.work_folder(spark, "models")
         ingest.bronze_to_silver(spark, root, f"{work}/lake")
@@ -103,7 +108,7 @@ def evaluation_set(run: dict) -> DataFrame:
     return run["sets"].where((F.col("split") == "evaluation") & all_features_finite())
 
 
-def score_frame(model: PipelineModel, rows: DataFrame, run_id: str, model_version: str,
+def score_frame(model: BoostedTrees, rows: DataFrame, run_id: str, model_version: str,
                 threshold: float = DEFAULT_THRESHOLD, divert: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Score rows that carry the eleven features. Rows with a missing or
     non-finite feature are refused: with ``divert`` they come back as a side
@@ -248,7 +253,7 @@ def explained_rows(run: dict, n: int = 5_000, seed: int = 42, all_rows: bool = F
         rows = rows.join(picked, "event_id", "left_semi")
     scored = classifier.fraud_probability(run["model"], rows.select("event_id", *FEATURES))
     if "explainer" not in run:
-        run["explainer"] = treeshap.explainer(treeshap.trees_from_model(run["model"].stages[-1]))
+        run["explainer"] = treeshap.explainer(treeshap.trees_from_model(run["model"]))
     return treeshap.explain(rows.sparkSession, run["explainer"], scored, FEATURES)
 
 

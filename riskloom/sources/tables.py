@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_state(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """The tables' files with their sizes and times, which change when a table is written anew."""
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    return tuple(sorted(tuple(row) for name in names for row in read_table(spark, root, name).select(*file).distinct().collect()))
+
+
 def physical_row_key() -> Column:
     """64-bit key of the physical row: hash of file path and row position."""
     return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))

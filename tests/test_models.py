@@ -16,7 +16,7 @@ SMALL = classifier.BoostingParams(n_trees=4, max_depth=3)
 def run(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     fitted = models.fitted(spark, root, SMALL)
-    models._FITTED[(spark.sparkContext.applicationId, root, classifier.BoostingParams())] = fitted
+    models._FITTED[models.run_key(spark, root)] = fitted
     return root, fitted
 
 
