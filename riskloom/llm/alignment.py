@@ -74,16 +74,21 @@ class Aligner:
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
         self.length_a, self.length_b = (np.array(list(map(len, side)), dtype=np.int64) for side in (self.bytes_a, self.bytes_b))
+        self.text = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
         self.alphabet = byte_alphabet()
         self.pieces = Memo(self._piece)
         self.new: dict = {}
         self.words = Memo(lambda word: self.new.get(word) or self.align([word])[0], limit=200_000)
 
     def _piece(self, piece: str) -> list[int]:
-        return [t.id for t in self.a.model.tokenize(piece.encode().decode("latin-1").translate(self.alphabet))]
+        plain = piece.isascii() and piece.isprintable()  # only its spaces are written differently
+        written = piece.replace(" ", self.alphabet[0x20]) if plain else piece.encode().decode("latin-1").translate(self.alphabet)
+        return [t.id for t in self.a.model.tokenize(written)]
 
     def _ids(self, word: str) -> list[int]:
         """A's tokens of a space and the word."""
+        if word.isascii() and word.isalpha():
+            return self.pieces[f" {word}"]
         if not settled(word):
             return self.a.encode(f" {word}", add_special_tokens=False).ids
         return list(chain.from_iterable(map(self.pieces.__getitem__, SPLIT.findall(f" {word}"))))
@@ -104,15 +109,18 @@ class Aligner:
         64 bits each). A word that a tokenizer changes is NOT_ALIGNED."""
         found_a, found_b = self._encode(words)
         counts_a, counts_b = list(map(len, found_a)), list(map(len, found_b))
-        a, b = (np.fromiter((i for ids in found for i in ids), dtype=np.int64) for found in (found_a, found_b))
+        flat_a, flat_b = (list(chain.from_iterable(found)) for found in (found_a, found_b))
+        a, b = np.array(flat_a, dtype=np.int64), np.array(flat_b, dtype=np.int64)
         group_a, group_b = last_tokens(np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]))
         stops_a, stops_b = (np.flatnonzero(np.diff(g, append=-1)) + 1 for g in (group_a, group_b))
         pairs = (a[stops_a - 1] << 32 | b[stops_b - 1]).tobytes()
-        text_a, text_b = (list(map(str, side.tolist())) for side in (a, b))
-        groups, from_a, from_b = [], 0, 0
-        for to_a, to_b in zip(stops_a.tolist(), stops_b.tolist()):
-            groups.append(f"{','.join(text_a[from_a:to_a])}|{','.join(text_b[from_b:to_b])}")
-            from_a, from_b = to_a, to_b
+        text_a, text_b = list(map(self.text.__getitem__, flat_a)), list(map(self.text.__getitem__, flat_b))
+        # Most groups hold one token of each side, those that end them; the others are written out.
+        groups = [f"{text_a[i]}|{text_b[j]}" for i, j in zip((stops_a - 1).tolist(), (stops_b - 1).tolist())]
+        starts_a, starts_b = np.append(0, stops_a[:-1]), np.append(0, stops_b[:-1])
+        longer = np.flatnonzero((stops_a - starts_a > 1) | (stops_b - starts_b > 1))
+        for at, *bounds in zip(longer.tolist(), *(side[longer].tolist() for side in (starts_a, stops_a, starts_b, stops_b))):
+            groups[at] = f"{','.join(text_a[bounds[0]:bounds[1]])}|{','.join(text_b[bounds[2]:bounds[3]])}"
         ends = np.searchsorted(stops_a, np.cumsum(counts_a), side="right").tolist()
         result, start = [], 0
         for in_a, in_b, end in zip(counts_a, counts_b, ends):
