@@ -102,26 +102,25 @@ def _long_form(features: DataFrame) -> DataFrame:
     return stacked.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def feature_drift(features: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """Per feature: mean, median and sample standard deviation per split, and
-    the percent change of the mean. ``exact`` gives exact medians (bounded
-    memory, two passes); otherwise a sketch within ``1/accuracy`` of rank."""
-    moments = [F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")]
-    if exact:
-        # Medians take several passes, so the features are computed once.
-        values = _long_form(cut_lineage(features.select("split", *FEATURES)))
-        medians = exact_percentiles(values, ["feature", "split"], "value", [0.5]).select(
-            "feature", "split", F.col("p_0").alias("median"))
-        stats = values.groupBy("feature", "split").agg(*moments).join(medians, ["feature", "split"], "left")
-    else:
-        stats = _long_form(features).groupBy("feature", "split").agg(
-            *moments, F.percentile_approx("value", 0.5, accuracy).alias("median"))
+def feature_drift(features: DataFrame) -> DataFrame:
+    """The drift report with exact medians, which take two passes in bounded memory."""
+    # Medians take several passes, so the features are computed once.
+    values = _long_form(cut_lineage(features.select("split", *FEATURES)))
+    medians = exact_percentiles(values, ["feature", "split"], "value", [0.5]).select(
+        "feature", "split", F.col("p_0").alias("median"))
+    moments = values.groupBy("feature", "split").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    return drift_report(moments.join(medians, ["feature", "split"], "left"))
+
+
+def drift_report(stats: DataFrame) -> DataFrame:
+    """Per feature: mean, median and sample standard deviation of both splits, and the percent
+    change of the mean, from rows of ``feature, split, mean, median, std``."""
     wide = stats.groupBy("feature").agg(*[
         F.max(F.when(F.col("split") == s, F.col(c))).alias(f"{s}_{c}")
         for s in SPLITS for c in ("mean", "median", "std")
     ])
     order = F.array_position(F.array(*[F.lit(f) for f in FEATURES]), F.col("feature"))
-    every = features.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"))
+    every = stats.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"))
     return (
         every.join(wide, "feature", "left")
         .select(

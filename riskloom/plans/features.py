@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import bad_features, with_features
-from riskloom.operators import profiling, sampling
+from riskloom.operators import profiling, sampling, statistics
 from riskloom.plans.ingest import SILVER_SQL, silver
 from riskloom.schema import DEFAULT_CUTOFF, FEATURES
+from riskloom.sources import sinks
 
 
 def silver_features(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -49,11 +50,16 @@ def fraud_rate_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.feature_drift(silver_features(spark, root), exact=True)
+    return profiling.feature_drift(silver_features(spark, root))
 
 
 def feature_drift_approx(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.feature_drift(silver_features(spark, root), exact=False)
+    """The drift report from statistics stored per day, with medians off by less than 1 % of the ranks.
+    The cut falls on midnight, so every day is on one side of it."""
+    path = sinks.work_folder(spark, "statistics")
+    statistics.add_statistics(silver_features(spark, root), path, run=0)
+    split = profiling.split_column(F.col("day").cast("timestamp_ntz"))
+    return profiling.drift_report(statistics.period_statistics(statistics.read_statistics(spark, path), split))
 
 
 def seeded_sample(spark: SparkSession, root: str, n: int = 100_000, seed: int = 42,
