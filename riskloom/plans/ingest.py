@@ -62,15 +62,20 @@ def landed_gate(spark: SparkSession, bronze: str, run_time: Column | None = None
     return gate.run_gate(gate.prepare_events(lines.join(F.broadcast(ranked), "partition")), run_time)
 
 
+def received(spark: SparkSession, root: str, run_time: Column, stream_only: bool = False,
+             batch_limit: int | None = None) -> DataFrame:
+    """The rows of both sources in gate shape, every value still the text that arrived."""
+    stream = gate.prepare_events(stream_lines(spark, root))
+    if stream_only:
+        return stream
+    return gate.prepare_history(first_rows(history_rows(spark, root), batch_limit), run_time).unionByName(stream)
+
+
 def full_gate(spark: SparkSession, root: str, run_time: Column | None = None,
               stream_only: bool = False, batch_limit: int | None = None) -> gate.GateResult:
     """History and stream through one gate, history first."""
     run_time = run_time if run_time is not None else run_time_now()
-    stream = gate.prepare_events(stream_lines(spark, root))
-    if stream_only:
-        return gate.run_gate(stream, run_time)
-    history = gate.prepare_history(first_rows(history_rows(spark, root), batch_limit), run_time)
-    return gate.run_gate(history.unionByName(stream), run_time)
+    return gate.run_gate(received(spark, root, run_time, stream_only, batch_limit), run_time)
 
 
 # ---- query functions -------------------------------------------------------
@@ -142,6 +147,29 @@ def lost_transactions(spark: SparkSession, root: str) -> DataFrame:
     return per_transaction.where("_accepted = 0").drop("_accepted")
 
 
+def repeated_purchases(rows: DataFrame) -> DataFrame:
+    """Per ``trans_num`` on several accepted rows: the copies, what differs between them, and their surplus value.
+
+    ``rows`` are gated rows with ``amt_text``, the amount as received."""
+    accepted = rows.where(F.col("quarantine_reason").isNull() & (F.col("trans_num") != "")).withColumn(
+        "order", F.struct("arrival_rank", "arrival_id", "copy_key"))
+    repeated = accepted.groupBy("trans_num").agg(F.count(F.lit(1)).alias("copies"), F.min("order").alias("original")).where("copies > 1")
+    texts = {"trans_date_trans_time": "trans_date_trans_time", "cc_num": "cc_num", "amt": "amt_text", "merchant": "merchant"}
+    differing = [F.when(F.min(F.coalesce(text, F.lit(""))) != F.max(F.coalesce(text, F.lit(""))), F.lit(name)) for name, text in texts.items()]
+    return accepted.join(repeated, "trans_num").groupBy("trans_num").agg(
+        F.first("copies").alias("copies"),
+        F.sort_array(F.collect_set("event_id")).alias("event_ids"), F.sort_array(F.collect_set("ingest_path")).alias("ingest_paths"),
+        F.array_compact(F.array(*differing)).alias("differing_columns"),
+        F.sum(F.when(F.col("order") != F.col("original"), F.col("amt"))).alias("surplus_value"))
+
+
+def double_counted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases that Silver holds under several event IDs, as deliveries wrote them differently."""
+    run_time = run_time_now()
+    rows = received(spark, root, run_time).withColumn("amt_text", F.col("amt"))
+    return repeated_purchases(gate.run_gate(rows, run_time).rows)
+
+
 def event_id_hash(spark: SparkSession, root: str) -> DataFrame:
     """Every history row with the event ID the stream producer would give it."""
     return history_rows(spark, root).select("row_index", gate.event_id().alias("event_id"))

@@ -45,9 +45,14 @@ def model_sets(spark: SparkSession, root: str) -> DataFrame:
     return silver_features(spark, root).where(F.col("split").isNotNull() & all_features_finite())
 
 
+def stored_features(spark: SparkSession, silver: str) -> DataFrame:
+    """Every stored Silver row with its features and split; both are missing where the time is unreadable."""
+    return profiling.with_split(with_features(silver_scan(spark, silver)))
+
+
 def stored_sets(spark: SparkSession, silver: str) -> DataFrame:
     """Stored Silver rows of both splits with their features, unscorable rows included."""
-    return profiling.with_split(with_features(silver_scan(spark, silver))).where(F.col("split").isNotNull())
+    return stored_features(spark, silver).where(F.col("split").isNotNull())
 
 
 def train_run(sets: DataFrame, source: str, params: classifier.BoostingParams = classifier.BoostingParams(),
@@ -228,7 +233,7 @@ def score_job(spark: SparkSession, silver: str, runs: str, run_id: str, gold_pat
     written; a dry run checks everything and writes nothing. Unscorable rows make the
     job fail, or go to ``divert_path``. Returns counts per risk band and per predicted class."""
     run = open_run(spark, silver, runs, run_id)
-    scope = run["sets"] if all_rows else run["sets"].where(F.col("split") == "evaluation")
+    scope = stored_features(spark, silver) if all_rows else run["sets"].where(F.col("split") == "evaluation")
     scored, side = score_frame(run["model"], scope, run_id, model_version_of(run_id), divert=divert_path is not None)
     gold = sinks.cut_lineage(gold_rows(scored))
     check_gold(gold)
