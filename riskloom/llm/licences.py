@@ -135,9 +135,10 @@ def _notices() -> None:
                 f"Creative Commons [CC] {name} [CC {kind}] [License] {version} [International|Unported|Generic] [Public]"]
     for licence, names in NAMES.items():
         SENTENCES[f"{licence}-notice"] = [
-            "licensed|licenced|released|distributed|available|published|provided|covered|subject under|by|to [the] [terms] "
+            "licensed|licenced|released|distributed|available|published|provided|covered|subject under|by|to [either] [of] [the] [terms] "
             f"[and] [conditions] [of] [the|a|an] {name} [License|Licence] [the License]" for name in names]
         RULES.append((licence, [f"{licence}-notice"]))
+    SENTENCES["MIT-notice"].append("licensed|licenced|released under [either] [of] [the] MIT")
 
 
 _gnu_notices()
@@ -147,6 +148,12 @@ WORD = re.compile(r"\w+")
 TOKEN = re.compile(r"[\[\]<>]|\w+(?:\|\w+)*")
 # What may stand between two sentences of a rule: punctuation, enumeration such as "1." or "(b)", comment marks.
 BETWEEN = re.compile(r"\W*(?:\w{1,3}\W+)*")
+# What may stand between the licence that a notice names and "or" with a further one: also a remark in brackets.
+ASIDE = re.compile(r"[^\w(]{0,12}(?:\([^()]{0,200}\)\W{0,12})?")
+# Short names that only stand beside another licence; without a version, the first one is meant.
+SHORT_NAMES = {"MIT": ["MIT"], "GPL-1.0": ["[GNU] GPL"], "LGPL-2.0": ["[GNU] LGPL"]}
+# A notice that says the opposite, with up to three words before the known sentence begins.
+NEGATED = re.compile(r"(?:\b(?:not|never|neither|nor|cannot|no longer)|n['’]t)(?:[^\w.;:!?]+\w+){0,3}[^\w.;:!?]+\Z")
 # The subject of a notice, which belongs to its sentence.
 SUBJECT = re.compile(r"\b(?:this|the)(?:[^\w.;:!?]+\w+){1,4}[^\w.;:!?]+(?:is|are)\s+\Z")
 SPDX = re.compile(r"SPDX-License-Identifier:[ \t(]*(\w(?:[\w.+:-]*[\w+])?(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+\w(?:[\w.+:-]*[\w+])?)*)", re.I)
@@ -191,6 +198,8 @@ class LicenceScanner:
             (name, *sentence_pattern(wording)) for name, wordings in sentences.items()
             for wording in ([wordings] if isinstance(wordings, str) else wordings)]
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
+        self.names = [(licence, sentence_pattern(f"and|or [or] [at] [your] [option] [under] [the] {name}")[0])
+                      for names in (NAMES, SHORT_NAMES) for licence, wordings in names.items() for name in wordings]
 
     def sentences(self, low: str) -> list[tuple[str, int, int]]:
         """Identifier and place of each known sentence; of overlapping ones the first, then the longest."""
@@ -200,12 +209,25 @@ class LicenceScanner:
                 found += [(m.start(), -m.end(), name) for m in pattern.finditer(low)]
         kept, end = [], 0
         for start, stop, name in sorted(found):
-            if start >= end:
+            if start >= end and name.endswith("-notice") and NEGATED.search(low, max(end, start - 80), start):
+                end = -stop
+            elif start >= end:
                 subject = SUBJECT.search(low, max(end, start - 80), start)
                 end = -stop
                 kept.append((name, subject.start() if subject else start, end))
         return kept
 
+    def further(self, low: str, end: int) -> list[dict]:
+        """Licences that a notice goes on to name after ``end``, as in "the MIT license or the GPL"."""
+        found = []
+        while True:
+            start = ASIDE.match(low, end).end()
+            named = [(m.end(), licence) for licence, pattern in self.names if (m := pattern.match(low, start))]
+            if not named:
+                return found
+            end, licence = max(named, key=lambda name: name[0])
+            found.append({"licence": licence, "start": start, "end": end})
+
     def scan(self, text: str | None) -> list[dict]:
         """``licence, start, end`` of every match; each sentence counts for the longest rule that fits."""
         if not text:
@@ -219,6 +241,8 @@ class LicenceScanner:
             if rule:
                 last = i + len(rule[1]) - 1
                 matches.append({"licence": rule[0], "start": sentences[i][1], "end": sentences[last][2]})
+                if names[last].endswith("-notice"):
+                    matches += self.further(low, sentences[last][2])
                 i = last
             i += 1
         if "spdx-license-identifier" in low:

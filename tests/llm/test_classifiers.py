@@ -150,6 +150,15 @@ contributors may be used to endorse or promote products derived from
 this software without specific prior written permission.""", ["BSD-3-Clause"]),
     ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT", ["GPL-2.0", "MIT"]),
     ("This code is not licensed under the MIT License.", []),
+    ("It was never released under the MIT License.", []),
+    ("The tool isn't yet being distributed under the Apache License 2.0.", []),
+    ("It is not finished. Released under the MIT License.", ["MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("""Licensed under either of
+ * Apache License, Version 2.0 (LICENSE-APACHE or http://www.apache.org/licenses/LICENSE-2.0)
+ * or the MIT license""", ["Apache-2.0", "MIT"]),
+    ("Dual licensed under the MIT and GPL licenses.", ["MIT", "GPL-1.0"]),
+    ("Released under the MIT License and documented in the wiki.", ["MIT"]),
 ])
 def test_official_headers_are_found_as_they_stand(text, expected):
     matches = licences.LicenceScanner(licences.SENTENCES, licences.RULES).scan(f"Some prose.\n{text}\nMore prose.")
