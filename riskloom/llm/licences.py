@@ -219,7 +219,9 @@ class LicenceScanner:
 
     def further(self, low: str, end: int) -> list[dict]:
         """Licences that a notice goes on to name after ``end``, as in "the MIT license or the GPL"."""
-        found = []
+        found, near = [], max(0, end - 40)
+        if low.rfind("(", near, end) > low.rfind(")", near, end):  # the notice ended within brackets
+            end = max(end, low.find(")", end, end + 200) + 1)
         while True:
             start = ASIDE.match(low, end).end()
             named = [(m.end(), licence) for licence, pattern in self.names if (m := pattern.match(low, start))]
