@@ -89,3 +89,10 @@ def test_envelope_non_object_bodies(spark):
     assert 4 not in flat
     assert flat[0]["event_id"] == "x" and flat[0]["amt"] == "12.5" and flat[0]["lat"] == ""
     assert all(flat[i]["event_id"] is None for i in (1, 2, 3, 5))
+
+
+def test_only_rows_whose_id_may_repeat_are_searched(spark):
+    ids = spark.createDataFrame([(f"id{i % 990}",) for i in range(1000)], "event_id string")  # made up: ten IDs come twice
+    flagged = gate.with_may_repeat(ids, gate.repeated_ids(ids)).where("may_repeat")
+    found = {r[0] for r in flagged.collect()}
+    assert {f"id{i}" for i in range(10)} <= found and len(found) < 15
