@@ -71,9 +71,10 @@ def add_events(spark: SparkSession, lake: str, received: DataFrame, scores: Data
     if last is not None:
         silver = spark.read.schema(", ".join([*silver_fields(), "run long"])).parquet(f"{lake}/silver")
         known = silver.where(F.col("run") <= last).select("event_id")
-    accepted = sinks.store(gate.run_gate(received, run_time_now(), known).accepted())
     run = 0 if last is None else last + 1
-    sinks.write_partitioned(accepted.withColumn("run", F.lit(run)), f"{lake}/silver", ["run"])
+    gate.run_gate(received, run_time_now(), known).accepted().withColumn("run", F.lit(run)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{lake}/silver")
+    accepted = spark.read.schema(", ".join([*silver_fields(), "run long"])).parquet(f"{lake}/silver").where(F.col("run") == run).drop("run")
     gained = totals(investigation(scores, accepted)).withColumn("new_transaction_count", F.col("transaction_count"))
     before = stored_totals(spark, lake, last).withColumn("new_transaction_count", F.lit(0).cast("long"))
     # One row per day and state, so the new version fits one file, which appears as a whole.
