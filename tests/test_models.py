@@ -34,6 +34,12 @@ def test_manifest_tells_what_the_model_was_fitted_with(spark, run):
     assert manifest["training_source"] == fitted["silver"]
 
 
+def test_features_are_read_as_stored_not_derived_for_every_use(spark, run):
+    sets = run[1]["sets"]
+    assert not any("/lake/silver/" in file for file in sets.inputFiles())
+    assert sets.columns == models.stored_sets(spark, run[1]["silver"]).columns
+
+
 def test_runs_that_break_the_contract_are_not_loaded(spark, run):
     fitted = run[1]
     with pytest.raises(classifier.RunContractError):
