@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import gate
 from riskloom.schema import RAW_COLUMNS
+from riskloom.sources import sinks
 
 VALID = {
     "trans_date_trans_time": "2020-12-01 00:00:55", "cc_num": "4000000000000002", "merchant": "fraud_Acme",
@@ -96,3 +97,12 @@ def test_only_rows_whose_id_may_repeat_are_searched(spark):
     flagged = gate.with_may_repeat(ids, gate.repeated_ids(ids)).where("may_repeat")
     found = {r[0] for r in flagged.collect()}
     assert {f"id{i}" for i in range(10)} <= found and len(found) < 15
+
+
+def test_silver_is_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=4).select("id", F.lit("batch").alias("ingest_path"))
+    sinks.write_silver(rows, str(tmp_path / "silver"))
+    stored = spark.read.parquet(str(tmp_path / "silver"))
+    assert stored.count() == 400
+    # Each task writes what it has read; a shuffle would have gathered these few rows in one file.
+    assert len(stored.inputFiles()) == 4 and all(".zstd." in name for name in stored.inputFiles())
