@@ -6,6 +6,7 @@ named like an output, never reach it.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,14 +20,22 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
     """Map Arrow batches of ``df`` to rows of ``schema``.
 
     ``start`` runs once per task and returns the function that turns a batch into
-    output columns, so that vocabularies and models are set up once, not per batch."""
+    output columns, so that vocabularies and models are set up once, not per batch.
+    Garbage is collected between batches only: texts leave many short-lived lists but no
+    cycles, and each collection would go through all that a worker remembers."""
     spark_schema = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = start()
         for batch in batches:
-            columns = convert(batch)
+            collecting = gc.isenabled()
+            gc.disable()
+            try:
+                columns = convert(batch)
+            finally:
+                if collecting:
+                    gc.enable()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[field.name], type=field.type) for field in arrow], schema=arrow)
 

@@ -29,22 +29,44 @@ from riskloom.sources.sinks import cut_lineage
 
 # How the lower-casing word vocabulary cuts a text; white space is dropped.
 WORD_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# The same for lower-case ASCII text, where it is faster.
-ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+# The same for lower-case ASCII text, where it is faster. Letters come first, as most words start with one.
+ASCII_SPLIT = re.compile(r"[a-z]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^ \t-\ra-z0-9]+")
+# All characters of 16 bits, in two runs: those between them only stand in pairs for others.
+BASIC_PLANE = ["".join(map(chr, run)) for run in (range(0xD800), range(0xE000, 0x10000))]
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _listed(kind: str) -> str:
+    """All characters of ``kind`` in the basic plane, as ranges for a character class of ``re``."""
+    runs = [found for part in BASIC_PLANE for found in regex.findall(f"{kind}+", part)]
+    return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs)
+
+
+@lru_cache(maxsize=1)
+def basic_split() -> re.Pattern:
+    """The same as WORD_SPLIT for text in the basic plane, in half the time: ``re`` looks characters
+    up in a table, but only for classes that are written out."""
+    letter, number, space = map(_listed, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(f"[{letter}]+|[{number}]|'(?:[stmd]|re|ve|ll)|[^{space}{letter}{number}]+")
+
+
+def in_basic_plane(text: str) -> bool:
+    """Whether every character takes a single 16-bit unit."""
+    return len(text.encode("utf-16-le")) == 2 * len(text)
+
+
 class WordIds:
     """Token IDs as bytes (little-endian, 32 bits each), remembered per word."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.alphabet = byte_alphabet()
+        self.written = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
         self.words = Memo(self._word)
 
     def _word(self, word: str) -> bytes:
         written = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.alphabet)
-        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        return b"".join([self.written[t.id] for t in self.model.tokenize(written)])
 
     def ids(self, text: str | None) -> bytes:
         if not text:
@@ -55,7 +77,8 @@ class WordIds:
             words = ASCII_SPLIT.findall(text.lower())
         else:
             # The vocabulary lower-cases each letter by itself, so a final sigma gets no form of its own.
-            words = WORD_SPLIT.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+            written = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            words = (basic_split() if in_basic_plane(written) else WORD_SPLIT).findall(written)
         return b"".join(map(self.words.__getitem__, words))
 
 

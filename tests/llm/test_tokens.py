@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import random
 import zlib
@@ -8,6 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from riskloom.llm import byte_bpe, packing, queries, token_counts
+from riskloom.llm.batches import map_batches
 from riskloom.llm.tokens import SPLIT, tokenizer_file
 
 rng = random.Random(3)
@@ -93,3 +95,22 @@ def test_round_trip_query_gives_digests_of_ids_and_texts(spark, data_dir, codec)
         ids = codec.encode(doc.text)
         assert rows[doc.doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert rows[doc.doc_id].decoded_sha256 == hashlib.sha256(doc.text.encode()).hexdigest()
+
+
+def test_written_out_classes_cut_every_character_as_the_named_ones_do():
+    apart = " ".join("".join(part) for part in packing.BASIC_PLANE)
+    mixed = "".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 0xD800)])) for _ in range(20_000))
+    for text in (apart, " ".join(apart), mixed, "don't we'll 'tis '' they've'd"):
+        assert packing.in_basic_plane(text)
+        assert packing.basic_split().findall(text) == packing.WORD_SPLIT.findall(text)
+        plain = text.encode("ascii", "ignore").decode().lower().translate(dict.fromkeys(range(0x1c, 0x20)))
+        assert packing.ASCII_SPLIT.findall(plain) == packing.WORD_SPLIT.findall(plain)
+    assert not packing.in_basic_plane("a\U0001f389")
+
+
+def test_garbage_collection_waits_until_a_batch_is_done(documents):
+    def start():
+        return lambda batch: {"id": batch.column("doc_id"), "collecting": [gc.isenabled()] * batch.num_rows}
+
+    rows = map_batches(documents(["a", "b"]), start, "id long, collecting boolean").collect()
+    assert [row["collecting"] for row in rows] == [False, False]
